@@ -413,3 +413,84 @@ def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.select("customer_id", "last_purchase",
                       F.datediff(latest, F.col("last_purchase")).cast("int").alias("recency_days"),
                       F.col("frequency").cast("bigint"), "monetary")
+
+
+# ---- uploaded workbooks -----------------------------------------------------------------------
+
+def _workbook_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyspark.sources.tables import read_workbook_files
+    return read_workbook_files(spark, table_path(base_dir, "workbook_files"))
+
+
+def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyspark.sources.workbook import decode_workbooks
+    return decode_workbooks(_workbook_files(spark, base_dir))
+
+
+def workbook_scan_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cell of every sheet of every uploaded workbook, decoded in parallel across files."""
+    from tallyspark.sources.workbook import workbook_scan
+    return workbook_scan(_decoded(spark, base_dir))
+
+
+def workbook_sheet_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed and product sheets of each workbook typed into transaction-schema rows."""
+    from tallyspark.sources.workbook import sheet_rows
+    return sheet_rows(_decoded(spark, base_dir), CFG)
+
+
+def sheet_manifest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sheet of every workbook with its position, data rows and header cells."""
+    from tallyspark.sources.workbook import sheet_manifest
+    return sheet_manifest(_decoded(spark, base_dir))
+
+
+def required_sheets_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbooks lacking one of the three required sheets."""
+    from tallyspark.plans.workbooks import required_sheets
+    from tallyspark.sources.workbook import sheet_manifest
+    files = _workbook_files(spark, base_dir)
+    return required_sheets(files.select("file_name"), sheet_manifest(_decoded(spark, base_dir)), CFG)
+
+
+def required_columns_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required columns absent from each required sheet's header."""
+    from tallyspark.plans.workbooks import materialize, required_columns
+    from tallyspark.sources.workbook import sheet_manifest
+    decoded = materialize(_decoded(spark, base_dir))
+    return required_columns(decoded, sheet_manifest(decoded), CFG)
+
+
+def type_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per workbook feed column: filled cells that do not fit the column's type."""
+    from tallyspark.sources.workbook import type_conformance
+    return type_conformance(_decoded(spark, base_dir), CFG)
+
+
+def key_not_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed sheets (workbooks and tables) with empty transaction ids."""
+    from tallyspark.plans.workbooks import materialize, null_id_sheets
+    from tallyspark.sources.workbook import sheet_rows
+    decoded = materialize(_decoded(spark, base_dir))
+    wb = null_id_sheets(decoded, sheet_rows(decoded, CFG), CFG.id_column)
+    return wb.unionByName(key_not_null_tables(spark, base_dir))
+
+
+def key_unique_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated product ids in the product master and in each workbook's product sheet."""
+    from tallyspark.plans.workbooks import repeated_products
+    from tallyspark.sources.workbook import sheet_rows
+    wb = repeated_products(sheet_rows(_decoded(spark, base_dir), CFG, ("product_details",)))
+    return key_unique_table(spark, base_dir).unionByName(wb)
+
+
+def workbook_batch_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One audit row per uploaded workbook: SUCCESS with row counts, or FAILED with the reason."""
+    from tallyspark.plans.workbooks import workbook_batch
+    return workbook_batch(_workbook_files(spark, base_dir), session_salt(spark), CFG).audit
+
+
+def workbook_batch_curated_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated sales rows of every workbook whose run succeeds, tagged with its file name."""
+    from tallyspark.plans.workbooks import workbook_batch
+    return workbook_batch(_workbook_files(spark, base_dir), session_salt(spark), CFG).curated

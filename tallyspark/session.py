@@ -64,3 +64,32 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def session_salt(spark: SparkSession) -> str:
     """The masking salt named by ``tallyspark.pii.salt``, else the documented demo salt."""
     return spark.conf.get(SALT_CONF, None) or DEMO_SALT
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers (once per Spark context).
+
+    Python functions that run inside tasks (the workbook decoder, state functions) are pickled
+    by reference, so the workers need the package: it is zipped and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="tallyspark-pkg-"), "tallyspark.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith((".py", ".sql")):
+                    full = os.path.join(folder, n)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)

@@ -494,3 +494,44 @@ def workbook_batch_curated_report(spark: SparkSession, base_dir: str) -> DataFra
     """Curated sales rows of every workbook whose run succeeds, tagged with its file name."""
     from tallyspark.plans.workbooks import workbook_batch
     return workbook_batch(_workbook_files(spark, base_dir), session_salt(spark), CFG).curated
+
+
+# ---- job, audit and sinks ---------------------------------------------------------------------
+
+def run_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole sales job into a fresh output folder and return its audit record.
+
+    On failure the FAILED record (with the error) is returned instead of raising.
+    """
+    from tallyspark.plans.job import run_sales_job
+    from tallyspark.session import output_dir
+    from tallyspark.sources.sinks import read_audit_json
+    out = output_dir(spark, "sales-run")
+    try:
+        run_sales_job(spark, base_dir, out, session_salt(spark), CFG)
+    except Exception:
+        pass
+    return read_audit_json(spark, f"{out}/audit_log")
+
+
+def audit_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit JSON document of a job run, read back (absent keys as null)."""
+    return run_audit_report(spark, base_dir)
+
+
+def csv_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the curated table as CSV into a fresh folder and read it back with its types."""
+    from tallyspark.session import output_dir
+    from tallyspark.sources.sinks import read_csv, write_csv
+    out = output_dir(spark, "curated-csv")
+    write_csv(_curated(spark, base_dir), out)
+    return read_csv(spark, out)
+
+
+def kpi_json_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the KPI document into a fresh folder and read it back as (kpi, label, value, rank)."""
+    from tallyspark.session import output_dir
+    from tallyspark.sources.sinks import read_kpi_json, write_kpi_json
+    out = output_dir(spark, "kpis")
+    write_kpi_json(kpis.kpi_summary(_curated(spark, base_dir), CFG), out)
+    return read_kpi_json(spark, out)

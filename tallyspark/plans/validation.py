@@ -24,7 +24,11 @@ class SalesValidationError(ValueError):
 
 def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
                           config: SalesConfig = DEFAULT_CONFIG) -> dict:
-    """Raise ``SalesValidationError`` on the first fatal finding; return rows per feed."""
+    """Raise ``SalesValidationError`` on the first fatal finding.
+
+    Returns, per feed, its row count and the null count of every stored column, gathered in
+    the same scan as the null-id check (so the job's null-ratio gate costs no extra pass).
+    """
     if inputs.products_path:
         have = set(stored_columns(spark, inputs.products_path))
         if not set(config.product_columns) <= have:
@@ -33,12 +37,12 @@ def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
     for i, feed in enumerate(inputs.feeds):
         path = inputs.feed_paths[i] if inputs.feed_paths else None
         have = set(stored_columns(spark, path)) if path else set(feed.columns)
-        if config.id_column in have:
-            row = feed.agg(F.count(F.lit(1)).alias("n"),
-                           F.count_if(F.col(config.id_column).isNull()).alias("nulls")).first()
-            if row["nulls"] > 0:
-                raise SalesValidationError(ERR_NULL_IDS)
-            counts[inputs.feed_names[i]] = row["n"]
+        stored = [c for c in feed.columns if c in have]
+        row = feed.agg(F.count(F.lit(1)).alias("_rows"),
+                       *[F.count_if(F.col(c).isNull()).alias(c) for c in stored]).first()
+        if config.id_column in have and row[config.id_column] > 0:
+            raise SalesValidationError(ERR_NULL_IDS)
+        counts[inputs.feed_names[i]] = {"rows": row["_rows"], "nulls": {c: row[c] for c in stored}}
         if not set(config.transaction_columns) <= have:
             raise SalesValidationError(ERR_SCHEMA)
     if repeated_keys(inputs.products, "product_id").limit(1).count() > 0:

@@ -60,17 +60,27 @@ def group_medians(df: DataFrame, *, group: str = "category", scope: Sequence[str
         F.percentile_approx(F.col(price), F.lit(0.5), F.lit(accuracy)).alias("_median"))
 
 
+def medians_from_counts(counts: DataFrame, *, group: str = "category", scope: Sequence[str] = (),
+                        price: str = "price", count: str = "n") -> DataFrame:
+    """Exact medians per (scope, group) from a table of (scope, group, price, count) rows."""
+    med = F.percentile(F.col(price), F.lit(0.5), F.col(count))
+    return counts.where(F.col(count) > 0).groupBy(*scope, group).agg(med.alias("_median"))
+
+
 def impute_group_median(df: DataFrame, *, group: str = "category", scope: Sequence[str] = (),
                         price: str = "price", relative_error: float | None = None,
-                        broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows) -> DataFrame:
+                        broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows,
+                        medians: DataFrame | None = None) -> DataFrame:
     """Fill prices still null with the median price of rows sharing the same raw ``group`` value.
 
     The group is the label exactly as stored ('ELEC' and 'Electronics' differ). Every row with a
     known price counts, including rows that later steps drop. A group without any known price
-    leaves its rows null. Rows filled here get ``price_source`` 'median'.
+    leaves its rows null. Rows filled here get ``price_source`` 'median'. ``medians`` (scope,
+    group, _median) may be supplied when they were computed over more rows than ``df`` holds.
     """
     keys = [*scope, group]
-    medians = group_medians(df, group=group, scope=scope, price=price, relative_error=relative_error)
+    if medians is None:
+        medians = group_medians(df, group=group, scope=scope, price=price, relative_error=relative_error)
     medians = materialize_if_bounded(prefixed(medians, keys, "_m_"), broadcast_rows)
     joined = df.join(medians, key_condition(keys, "_m_", null_safe=[group]), "left")
     fill = F.col(price).isNull() & F.col("_median").isNotNull()

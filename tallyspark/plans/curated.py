@@ -44,16 +44,27 @@ def conform_curated(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str, *,
                      config: SalesConfig = DEFAULT_CONFIG, scope: Sequence[str] = (),
                      union: DataFrame | None = None, relative_error: float | None = None,
-                     broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows) -> SalesPlan:
-    """Build every stage of the sales plan from the feeds (in feed order) and the master."""
+                     broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows,
+                     medians: DataFrame | None = None, keep_raw_category: bool = False) -> SalesPlan:
+    """Build every stage of the sales plan from the feeds (in feed order) and the master.
+
+    ``union`` replaces the feeds when the combined rows are already at hand; ``medians``
+    replaces the median step's own aggregation (for incremental runs whose medians cover more
+    rows than the plan reads).
+    """
     scope = tuple(scope)
     union = union if union is not None else union_sources(list(feeds))
     priced = impute_lookup(union, products, scope=scope, broadcast_rows=broadcast_rows)
     priced = impute_group_median(priced, scope=scope, relative_error=relative_error,
-                                 broadcast_rows=broadcast_rows)
-    tidy = standardize(filter_positive(priced), salt, config)
+                                 broadcast_rows=broadcast_rows, medians=medians)
+    valid = filter_positive(priced)
+    extra = ["price_source"]
+    if keep_raw_category:
+        valid = valid.withColumn("_raw_category", F.col("category"))
+        extra.append("_raw_category")
+    tidy = standardize(valid, salt, config)
     kept = dedup_keep_first(tidy, keys=[*scope, config.id_column], order=config.order_columns)
-    cleaned = kept.select(*scope, *CLEAN_COLUMNS, "price_source")
+    cleaned = kept.select(*scope, *CLEAN_COLUMNS, *extra)
     enriched = business_measures(preferred_name(
         enrich_dimension(cleaned, products, scope=scope, broadcast_rows=broadcast_rows)), config)
     curated = conform_curated(enriched, scope)

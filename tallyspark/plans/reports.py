@@ -535,3 +535,30 @@ def kpi_json_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "kpis")
     write_kpi_json(kpis.kpi_summary(_curated(spark, base_dir), CFG), out)
     return read_kpi_json(spark, out)
+
+
+# ---- streaming --------------------------------------------------------------------------------
+
+def incremental_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream both feeds into an incrementally maintained curated table; return its final state."""
+    from tallyspark.schemas import FEED_SCHEMA
+    from tallyspark.session import output_dir
+    from tallyspark.streaming.incremental import IncrementalSalesLoader, feed_stream, run_incremental_load
+    inputs = load_sales_inputs(spark, base_dir)
+    validate_sales_inputs(spark, inputs, CFG)
+    root = output_dir(spark, "incremental")
+    loader = IncrementalSalesLoader(spark, inputs.products, root, session_salt(spark), CFG)
+    feeds = [feed_stream(spark, base_dir, "retail_data1.parquet", 1, FEED_SCHEMA),
+             feed_stream(spark, base_dir, "retail_data2.parquet", 2, FEED_SCHEMA)]
+    run_incremental_load(spark, feeds, loader, f"{root}/_checkpoint")
+    return loader.current()
+
+
+def workbook_stream_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the uploaded workbooks as a stream; return one audit row per processed workbook."""
+    from tallyspark.session import output_dir
+    from tallyspark.streaming.workbooks import WorkbookIngest, run_workbook_ingest, upload_stream
+    root = output_dir(spark, "workbook-stream")
+    ingest = WorkbookIngest(spark, root, session_salt(spark), CFG)
+    run_workbook_ingest(upload_stream(spark, base_dir), ingest, f"{root}/_checkpoint")
+    return ingest.audit()

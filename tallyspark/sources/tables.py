@@ -63,6 +63,9 @@ def union_sources(feeds: Sequence[DataFrame], first_src: int = 1) -> DataFrame:
     out = tagged[0]
     for t in tagged[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
+    types = {f.name: f.dataType for f in FEED_SCHEMA.fields}
+    absent = {c: F.lit(None).cast(types[c]) for c in UNION_COLUMNS if c not in out.columns and c in types}
+    out = out.withColumns(absent) if absent else out
     front = [c for c in UNION_COLUMNS if c in out.columns]
     return out.select(*front, *[c for c in out.columns if c not in front])
 

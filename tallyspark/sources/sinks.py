@@ -14,12 +14,11 @@ from tallyspark.config import KPI_NAMES
 from tallyspark.schemas import AUDIT_SCHEMA, CURATED_SCHEMA
 
 # CSV dialect of the published cleaned file: header, '"' quotes doubled inside text, nulls as
-# empty fields, white space kept.
+# empty fields (empty text is written as ""), white space kept.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -39,9 +38,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` back with declared types."""
-    opts = {k: v for k, v in CSV_OPTIONS.items()}
-    return spark.read.schema(schema).options(**opts, mode="FAILFAST").csv(path)
+    """Read a CSV folder written by ``write_csv`` back with declared types.
+
+    ``multiLine`` keeps quoted line breaks inside their field; each part file is then read by
+    one task, and the writer produces one part file per task.
+    """
+    # An unquoted empty field is null and a quoted one ("") is empty text: the reader's null
+    # marker is set to a character that never occurs in the data, so the two stay apart.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", multiLine="true")
+            .option("nullValue", "\u0000").csv(path))
 
 
 def kpi_document(kpis: DataFrame) -> DataFrame:

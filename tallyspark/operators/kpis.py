@@ -138,12 +138,15 @@ _TOTALS = (
 )
 
 
-def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
+def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG, *,
+                materialize: bool = True) -> DataFrame:
     """All sixteen KPIs as long rows ``(kpi, label, value, rank)``.
 
     One grouping-sets aggregation computes every breakdown, the product groups and the grand
     totals in a single pass over the curated table; distinct transaction ids come from a second
-    aggregate that reuses the table's partitioning by id. Counts are returned as doubles.
+    aggregate. The grouped result (one row per group, not per sale) is checkpointed once, so
+    the sixteen KPI branches read it instead of each recomputing the curated table. Counts are
+    returned as doubles.
     """
     dims = [CATEGORY, "city", "payment_method", "payment_status", PRODUCT]
     sets = [[d] for d in dims] + [[]]
@@ -156,6 +159,10 @@ def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> Dat
         F.count(F.lit(1)).alias("rows"),
         round2(F.avg("price")).alias("avg_price"),
     )
+    if materialize:
+        from tallyspark.session import shared_dir
+        shared_dir(curated.sparkSession)
+        g = g.checkpoint(eager=True)
 
     def level(d: str | None) -> DataFrame:
         cond = None

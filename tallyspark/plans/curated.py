@@ -45,7 +45,8 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
                      config: SalesConfig = DEFAULT_CONFIG, scope: Sequence[str] = (),
                      union: DataFrame | None = None, relative_error: float | None = None,
                      broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows,
-                     medians: DataFrame | None = None, keep_raw_category: bool = False) -> SalesPlan:
+                     medians: DataFrame | None = None, keep_raw_category: bool = False,
+                     products_rows: int | None = None) -> SalesPlan:
     """Build every stage of the sales plan from the feeds (in feed order) and the master.
 
     ``union`` replaces the feeds when the combined rows are already at hand; ``medians``
@@ -54,7 +55,14 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     """
     scope = tuple(scope)
     union = union if union is not None else union_sources(list(feeds))
-    priced = impute_lookup(union, products, scope=scope, broadcast_rows=broadcast_rows)
+    dim_rows = broadcast_rows
+    if broadcast_rows is not None:
+        # The master is checked once (or its known size is used) and then hinted for both joins.
+        small = (products_rows if products_rows is not None
+                 else products.limit(broadcast_rows + 1).count()) <= broadcast_rows
+        products = F.broadcast(products) if small else products
+        dim_rows = None
+    priced = impute_lookup(union, products, scope=scope, broadcast_rows=dim_rows)
     priced = impute_group_median(priced, scope=scope, relative_error=relative_error,
                                  broadcast_rows=broadcast_rows, medians=medians)
     valid = filter_positive(priced)
@@ -66,7 +74,7 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     kept = dedup_keep_first(tidy, keys=[*scope, config.id_column], order=config.order_columns)
     cleaned = kept.select(*scope, *CLEAN_COLUMNS, *extra)
     enriched = business_measures(preferred_name(
-        enrich_dimension(cleaned, products, scope=scope, broadcast_rows=broadcast_rows)), config)
+        enrich_dimension(cleaned, products, scope=scope, broadcast_rows=dim_rows)), config)
     curated = conform_curated(enriched, scope)
     return SalesPlan(union=union, priced=priced, cleaned=cleaned, enriched=enriched,
                      curated=curated, scope=scope)

@@ -79,8 +79,10 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
     written = []
     try:
         inputs = load_sales_inputs(spark, input_dir)
-        stats = validate_sales_inputs(spark, inputs, config)
-        plan = build_sales_plan(inputs.feeds, inputs.products, salt, config=config)
+        checked = validate_sales_inputs(spark, inputs, config, null_counts=True)
+        stats = checked["feeds"]
+        plan = build_sales_plan(inputs.feeds, inputs.products, salt, config=config,
+                                products_rows=checked["products"])
 
         kept = Observation("kept")
         written.append(f"{out}/curated_sales")

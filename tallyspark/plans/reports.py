@@ -33,10 +33,9 @@ def sales_plan(spark: SparkSession, base_dir: str, *, validate: bool = True,
                relative_error: float | None = None) -> SalesPlan:
     """Validate the inputs under ``base_dir`` and build the lazy sales plan over them."""
     inputs = load_sales_inputs(spark, base_dir)
-    if validate:
-        validate_sales_inputs(spark, inputs, CFG)
+    rows = validate_sales_inputs(spark, inputs, CFG)["products"] if validate else None
     return build_sales_plan(inputs.feeds, inputs.products, session_salt(spark), config=CFG,
-                            relative_error=relative_error)
+                            relative_error=relative_error, products_rows=rows)
 
 
 def _union(spark: SparkSession, base_dir: str) -> DataFrame:

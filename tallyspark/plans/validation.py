@@ -4,7 +4,9 @@
 2. each feed, in order: no null transaction id, then its required columns;
 3. the product master repeats no product id.
 
-Column checks read only file footers; the id checks are column-pruned scans.
+Column checks read only file footers. The row checks of all inputs run as one Spark job over
+column-pruned scans; with ``null_counts`` the same job also counts the nulls of every stored
+column (for the null-ratio gate), so the gate costs no extra pass over the data.
 """
 
 from __future__ import annotations
@@ -23,28 +25,44 @@ class SalesValidationError(ValueError):
 
 
 def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
-                          config: SalesConfig = DEFAULT_CONFIG) -> dict:
+                          config: SalesConfig = DEFAULT_CONFIG, *, null_counts: bool = False) -> dict:
     """Raise ``SalesValidationError`` on the first fatal finding.
 
-    Returns, per feed, its row count and the null count of every stored column, gathered in
-    the same scan as the null-id check (so the job's null-ratio gate costs no extra pass).
+    Returns ``{"feeds": {name: {"rows": n, "nulls": {column: k}}}, "products": rows}``; null
+    counts of all columns only with ``null_counts``, else only of the id column.
     """
     if inputs.products_path:
         have = set(stored_columns(spark, inputs.products_path))
         if not set(config.product_columns) <= have:
             raise SalesValidationError(ERR_SCHEMA)
-    counts = {}
+    stored, parts = [], []
     for i, feed in enumerate(inputs.feeds):
         path = inputs.feed_paths[i] if inputs.feed_paths else None
         have = set(stored_columns(spark, path)) if path else set(feed.columns)
-        stored = [c for c in feed.columns if c in have]
-        row = feed.agg(F.count(F.lit(1)).alias("_rows"),
-                       *[F.count_if(F.col(c).isNull()).alias(c) for c in stored]).first()
-        if config.id_column in have and row[config.id_column] > 0:
+        cols = [c for c in feed.columns if c in have] if null_counts else \
+            [c for c in (config.id_column,) if c in have]
+        stored.append((have, cols))
+        nulls = F.create_map(*[x for c in cols for x in (F.lit(c), F.count_if(F.col(c).isNull()))]) \
+            if cols else F.create_map().cast("map<string,bigint>")
+        parts.append(feed.agg(F.lit(i).alias("part"), F.count(F.lit(1)).alias("rows"), nulls.alias("nulls")))
+    dup = repeated_keys(inputs.products, "product_id").limit(1).agg(F.count(F.lit(1)).alias("d"))
+    prod = inputs.products.agg(F.count(F.lit(1)).alias("rows"))
+    parts.append(prod.select(F.lit(-1).alias("part"), "rows",
+                             F.create_map().cast("map<string,bigint>").alias("nulls")))
+    parts.append(dup.select(F.lit(-2).alias("part"), F.col("d").alias("rows"),
+                            F.create_map().cast("map<string,bigint>").alias("nulls")))
+    job = parts[0]
+    for p in parts[1:]:
+        job = job.unionByName(p)
+    results = {r["part"]: r for r in job.collect()}
+    feeds = {}
+    for i, (have, cols) in enumerate(stored):
+        r = results[i]
+        if config.id_column in have and r["nulls"].get(config.id_column, 0) > 0:
             raise SalesValidationError(ERR_NULL_IDS)
-        counts[inputs.feed_names[i]] = {"rows": row["_rows"], "nulls": {c: row[c] for c in stored}}
         if not set(config.transaction_columns) <= have:
             raise SalesValidationError(ERR_SCHEMA)
-    if repeated_keys(inputs.products, "product_id").limit(1).count() > 0:
+        feeds[inputs.feed_names[i]] = {"rows": r["rows"], "nulls": dict(r["nulls"])}
+    if results[-2]["rows"] > 0:
         raise SalesValidationError(ERR_DUPLICATE_PRODUCTS)
-    return counts
+    return {"feeds": feeds, "products": results[-1]["rows"]}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
 from tallyspark.functions import (canonical_label, normalized_name, parse_timestamp, salted_hash,
                                   strip, title_case)
+from tallyspark.functions.text import sql_name, strip_sql, title_case_sql
 from tallyspark.operators.common import (broadcast_if_bounded, key_condition,
                                          materialize_if_bounded, prefixed)
 
@@ -139,7 +140,7 @@ def canonicalize_category(df: DataFrame, column: str = "category",
 def title_case_labels(df: DataFrame,
                       columns: Sequence[str] = ("payment_method", "payment_status", "city")) -> DataFrame:
     """Strip and title-case label columns (those present); nulls stay null."""
-    return df.withColumns({c: title_case(strip(c)) for c in columns if c in df.columns})
+    return df.withColumns({c: F.expr(title_case_sql(strip_sql(sql_name(c)))) for c in columns if c in df.columns})
 
 
 def parse_dates(df: DataFrame, column: str = "transaction_date") -> DataFrame:
@@ -164,12 +165,24 @@ def mask_pii(df: DataFrame, salt: str, columns: Sequence[str] = DEFAULT_CONFIG.p
 
 
 def standardize(df: DataFrame, salt: str, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Row-local cleaning: category, labels, dates, product names and PII masking."""
-    out = canonicalize_category(df, config=config) if "category" in df.columns else df
-    out = title_case_labels(out)
-    out = parse_dates(out)
-    out = normalize_names(out, config=config)
-    return mask_pii(out, salt, config.pii_columns)
+    """Row-local cleaning in one projection: category, labels, dates, product names and masks.
+
+    Each step applies only to the columns present; the raw PII columns are dropped.
+    """
+    cols = set(df.columns)
+    fixes = {}
+    if "category" in cols:
+        fixes["category"] = canonical_label("category", config.category_aliases, config.null_category_label)
+    for c in ("payment_method", "payment_status", "city"):
+        if c in cols:
+            fixes[c] = F.expr(title_case_sql(strip_sql(sql_name(c))))
+    if "transaction_date" in cols:
+        fixes["transaction_date"] = parse_timestamp("transaction_date")
+    fixes["product_name"] = (normalized_name("product_name", config.null_name_label) if "product_name" in cols
+                             else F.lit(config.null_name_label))
+    pii = [c for c in config.pii_columns if c in cols]
+    fixes.update({f"{c}_masked": salted_hash(c, salt) for c in pii})
+    return df.withColumns(fixes).drop(*pii)
 
 
 def clean_transactions(union: DataFrame, products: DataFrame, salt: str, *,

@@ -49,3 +49,16 @@ def key_condition(keys: Sequence[str], prefix: str, null_safe: Sequence[str] = (
         term = left.eqNullSafe(right) if k in null_safe else left == right
         cond = term if cond is None else cond & term
     return cond
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Large inputs already arrive in many splits and are returned unchanged. A small input stored
+    as a few large row groups would otherwise run its CPU-heavy row cleaning in a few tasks, so
+    it is redistributed round-robin (an explicit count, which AQE does not coalesce away).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -72,10 +72,11 @@ def business_measures(df: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> Da
         "cost_ratio": cost_ratio_expr(category, config.cost_ratios, config.default_cost_ratio),
     })
     out = out.withColumn("total_cost", gross() * F.col("cost_ratio"))
-    out = out.withColumn("profit", F.col("revenue") - F.col("total_cost"))
     return out.withColumns({
+        "profit": F.col("revenue") - F.col("total_cost"),
         "profit_margin_pct": F.when(F.col("revenue") > 0,
-                                    safe_divide("profit", "revenue") * 100.0).otherwise(F.lit(0.0)),
+                                    safe_divide(F.col("revenue") - F.col("total_cost"), F.col("revenue"))
+                                    * 100.0).otherwise(F.lit(0.0)),
         "transaction_year": F.year(day),
         "transaction_month": F.month(day),
         "transaction_week": F.weekofyear(day),

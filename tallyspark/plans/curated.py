@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
 from tallyspark.operators.cleaning import (dedup_keep_first, filter_positive, impute_group_median,
                                            impute_lookup, standardize)
+from tallyspark.operators.common import ensure_parallelism
 from tallyspark.operators.enrich import business_measures, enrich_dimension, preferred_name
 from tallyspark.schemas import CLEAN_COLUMNS, CURATED_COLUMNS, CURATED_SCHEMA
 from tallyspark.sources.tables import union_sources
@@ -37,7 +38,9 @@ class SalesPlan:
 
 def conform_curated(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Select the curated columns in export order with their declared types."""
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields]
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols = [F.col(f.name) if have.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in CURATED_SCHEMA.fields]
     return df.select(*scope, *cols)
 
 
@@ -46,7 +49,7 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
                      union: DataFrame | None = None, relative_error: float | None = None,
                      broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows,
                      medians: DataFrame | None = None, keep_raw_category: bool = False,
-                     products_rows: int | None = None) -> SalesPlan:
+                     products_rows: int | None = None, median_groups: int | None = None) -> SalesPlan:
     """Build every stage of the sales plan from the feeds (in feed order) and the master.
 
     ``union`` replaces the feeds when the combined rows are already at hand; ``medians``
@@ -54,7 +57,7 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     rows than the plan reads).
     """
     scope = tuple(scope)
-    union = union if union is not None else union_sources(list(feeds))
+    union = union if union is not None else ensure_parallelism(union_sources(list(feeds)))
     dim_rows = broadcast_rows
     if broadcast_rows is not None:
         # The master is checked once (or its known size is used) and then hinted for both joins.
@@ -63,8 +66,15 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
         products = F.broadcast(products) if small else products
         dim_rows = None
     priced = impute_lookup(union, products, scope=scope, broadcast_rows=dim_rows)
+    if medians is None and median_groups is not None and broadcast_rows is not None:
+        # The number of median groups is bounded by the validation scan, so the small median
+        # table is broadcast inside this plan instead of being computed ahead of it.
+        if median_groups <= broadcast_rows:
+            from tallyspark.operators.cleaning import group_medians
+            medians = F.broadcast(group_medians(priced, scope=scope, relative_error=relative_error))
     priced = impute_group_median(priced, scope=scope, relative_error=relative_error,
-                                 broadcast_rows=broadcast_rows, medians=medians)
+                                 broadcast_rows=None if medians is not None and median_groups is not None
+                                 else broadcast_rows, medians=medians)
     valid = filter_positive(priced)
     extra = ["price_source"]
     if keep_raw_category:

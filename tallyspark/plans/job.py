@@ -82,7 +82,8 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
         checked = validate_sales_inputs(spark, inputs, config, null_counts=True)
         stats = checked["feeds"]
         plan = build_sales_plan(inputs.feeds, inputs.products, salt, config=config,
-                                products_rows=checked["products"])
+                                products_rows=checked["products"],
+                                median_groups=checked["category_groups"])
 
         kept = Observation("kept")
         written.append(f"{out}/curated_sales")

@@ -33,9 +33,10 @@ def sales_plan(spark: SparkSession, base_dir: str, *, validate: bool = True,
                relative_error: float | None = None) -> SalesPlan:
     """Validate the inputs under ``base_dir`` and build the lazy sales plan over them."""
     inputs = load_sales_inputs(spark, base_dir)
-    rows = validate_sales_inputs(spark, inputs, CFG)["products"] if validate else None
+    checked = validate_sales_inputs(spark, inputs, CFG) if validate else {}
     return build_sales_plan(inputs.feeds, inputs.products, session_salt(spark), config=CFG,
-                            relative_error=relative_error, products_rows=rows)
+                            relative_error=relative_error, products_rows=checked.get("products"),
+                            median_groups=checked.get("category_groups"))
 
 
 def _union(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,8 +28,10 @@ def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
                           config: SalesConfig = DEFAULT_CONFIG, *, null_counts: bool = False) -> dict:
     """Raise ``SalesValidationError`` on the first fatal finding.
 
-    Returns ``{"feeds": {name: {"rows": n, "nulls": {column: k}}}, "products": rows}``; null
-    counts of all columns only with ``null_counts``, else only of the id column.
+    Returns ``{"feeds": {name: {"rows": n, "nulls": {column: k}}}, "products": rows,
+    "category_groups": bound}``; null counts of all columns only with ``null_counts``, else
+    only of the id column. ``category_groups`` bounds the rows of the median table, which lets
+    the plan broadcast it without computing it first.
     """
     if inputs.products_path:
         have = set(stored_columns(spark, inputs.products_path))
@@ -44,13 +46,25 @@ def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
         stored.append((have, cols))
         nulls = F.create_map(*[x for c in cols for x in (F.lit(c), F.count_if(F.col(c).isNull()))]) \
             if cols else F.create_map().cast("map<string,bigint>")
-        parts.append(feed.agg(F.lit(i).alias("part"), F.count(F.lit(1)).alias("rows"), nulls.alias("nulls")))
+        parts.append(feed.agg(F.lit(i).alias("part"), F.count(F.lit(1)).alias("rows"), nulls.alias("nulls"),
+                              F.lit(0).cast("bigint").alias("groups")))
     dup = repeated_keys(inputs.products, "product_id").limit(1).agg(F.count(F.lit(1)).alias("d"))
     prod = inputs.products.agg(F.count(F.lit(1)).alias("rows"))
     parts.append(prod.select(F.lit(-1).alias("part"), "rows",
-                             F.create_map().cast("map<string,bigint>").alias("nulls")))
+                             F.create_map().cast("map<string,bigint>").alias("nulls"),
+                             F.lit(0).cast("bigint").alias("groups")))
     parts.append(dup.select(F.lit(-2).alias("part"), F.col("d").alias("rows"),
-                            F.create_map().cast("map<string,bigint>").alias("nulls")))
+                            F.create_map().cast("map<string,bigint>").alias("nulls"),
+                            F.lit(0).cast("bigint").alias("groups")))
+    # Distinct raw categories over all feeds (null is one more group): bounds the median table.
+    cats = [f.select("category") for f, (have, _) in zip(inputs.feeds, stored) if "category" in have]
+    if cats:
+        allcats = cats[0]
+        for c in cats[1:]:
+            allcats = allcats.unionByName(c)
+        parts.append(allcats.distinct().agg(F.lit(-3).alias("part"), F.lit(0).cast("bigint").alias("rows"),
+                                            F.create_map().cast("map<string,bigint>").alias("nulls"),
+                                            F.count(F.lit(1)).cast("bigint").alias("groups")))
     job = parts[0]
     for p in parts[1:]:
         job = job.unionByName(p)
@@ -65,4 +79,5 @@ def validate_sales_inputs(spark: SparkSession, inputs: SalesInputs,
         feeds[inputs.feed_names[i]] = {"rows": r["rows"], "nulls": dict(r["nulls"])}
     if results[-2]["rows"] > 0:
         raise SalesValidationError(ERR_DUPLICATE_PRODUCTS)
-    return {"feeds": feeds, "products": results[-1]["rows"]}
+    groups = results[-3]["groups"] if -3 in results else 0
+    return {"feeds": feeds, "products": results[-1]["rows"], "category_groups": groups}

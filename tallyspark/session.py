@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # JVM case mapping: same results for the job's text rules, about 4x faster initcap.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ def _apply(spark, values, expr_fn, dtype="string"):
 
 
 WS = " \t\n  　"
-text = st.text(alphabet=st.sampled_from(list("abcXYZ éÉ'-_4 ") + list(WS)), max_size=20)
+text = st.text(alphabet=st.sampled_from(list("abcXYZ éÉ'-_4 .&/çÖ") + list(WS)), max_size=20)
 
 
 @settings(max_examples=40, deadline=None)
@@ -43,21 +43,32 @@ def python_title(s: str) -> str:
     return "".join(out)
 
 
-@settings(max_examples=40, deadline=None)
+@pytest.fixture(params=["false", "true"], ids=["jvm-case", "icu-case"])
+def case_mapping(request, spark):
+    """Run under both case-mapping implementations Spark offers; results must not change."""
+    key = "spark.sql.icu.caseMappings.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield request.param
+    spark.conf.set(key, old)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(text, min_size=1, max_size=20))
-def test_title_case_matches_rule_and_python(spark, values):
+def test_title_case_matches_rule_and_python(spark, case_mapping, values):
     got = _apply(spark, values, title_case)
     assert got == [python_title(v) for v in values]
     assert got == [v.title() for v in values]
+    assert _apply(spark, values, lambda c: title_case(F.concat(c, F.lit("")))) == got
 
 
-def test_title_case_examples(spark):
+def test_title_case_examples(spark, case_mapping):
     vals = ["UPI", "NetBanking", "New delhi", "o'neil", "4k tv", "CREDIT CARD", "", None]
     assert _apply(spark, vals, title_case) == ["Upi", "Netbanking", "New Delhi", "O'Neil", "4K Tv",
                                                "Credit Card", "", None]
 
 
-def test_normalized_name_examples(spark):
+def test_normalized_name_examples(spark, case_mapping):
     vals = ["  Laptop  ", "sofa_bed-deluxe", "TV", "-tv", "Fiqui  Phone  V90", "A\tB", None]
     got = _apply(spark, vals, lambda c: normalized_name(c, "Nan"))
     assert got == ["Laptop", "Sofa Bed Deluxe", "Tv", " Tv", "Fiqui Phone V90", "A B", "Nan"]

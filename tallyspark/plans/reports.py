@@ -401,15 +401,19 @@ def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer (raw measures, no scores).
 
     Recency counts days from the customer's last purchase to the latest sale date in the
-    whole table, taken as a scalar subquery so no join is needed.
+    whole table. The per-customer aggregate is checkpointed once; the latest date is a scalar
+    read from it, so no join is needed.
     """
+    from tallyspark.plans.workbooks import materialize
     curated = _curated(spark, base_dir)
     day = F.to_date("transaction_date")
-    latest = curated.select(F.max(day)).scalar()
-    per = (curated.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-           .agg(F.max(day).alias("last_purchase"),
-                F.count_distinct("transaction_id").alias("frequency"),
-                kpis.money_sum("revenue", CFG.money_type).alias("monetary")))
+    # Guests (null customer id) are one group here, so the latest date covers every sale.
+    per = materialize(curated.groupBy("customer_id")
+                      .agg(F.max(day).alias("last_purchase"),
+                           F.count_distinct("transaction_id").alias("frequency"),
+                           kpis.money_sum("revenue", CFG.money_type).alias("monetary")))
+    latest = per.select(F.max("last_purchase")).scalar()
+    per = per.where(F.col("customer_id").isNotNull())
     return per.select("customer_id", "last_purchase",
                       F.datediff(latest, F.col("last_purchase")).cast("int").alias("recency_days"),
                       F.col("frequency").cast("bigint"), "monetary")
@@ -562,3 +566,41 @@ def workbook_stream_ingest_report(spark: SparkSession, base_dir: str) -> DataFra
     ingest = WorkbookIngest(spark, root, session_salt(spark), CFG)
     run_workbook_ingest(upload_stream(spark, base_dir), ingest, f"{root}/_checkpoint")
     return ingest.audit()
+
+
+# ---- planned analyses -------------------------------------------------------------------------
+
+def seasonality_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal revenue indices by month of year and by weekday."""
+    from tallyspark.operators.analytics import seasonality
+    return seasonality(_curated(spark, base_dir), CFG)
+
+
+def anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sale day with robust z-scores of revenue and transactions, and an anomaly flag."""
+    from tallyspark.operators.analytics import daily_anomalies
+    return daily_anomalies(_curated(spark, base_dir), config=CFG)
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units forecast per product for the month after the last month with sales."""
+    from tallyspark.operators.analytics import demand_forecast as forecast
+    return forecast(_curated(spark, base_dir))
+
+
+def churn_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn risk per customer from the rhythm of their purchases."""
+    from tallyspark.operators.analytics import churn_risk
+    return churn_risk(_curated(spark, base_dir), config=CFG)
+
+
+def product_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each product's monthly units with the total monthly units."""
+    from tallyspark.operators.analytics import trend_correlation
+    return trend_correlation(_curated(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five products per customer from their favourite category, not yet bought."""
+    from tallyspark.operators.analytics import recommendations
+    return recommendations(_curated(spark, base_dir), config=CFG)

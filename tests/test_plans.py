@@ -36,6 +36,10 @@ def test_narrow_report_prunes_columns(spark, base):
 
 
 def test_kpi_summary_is_one_pass(spark, base):
-    text = plan_text(R.kpi_summary_report(spark, base))
-    assert "Expand" in text
+    from tallyspark.operators.kpis import kpi_summary
+    curated = R.curated_sales_report(spark, base)
+    lazy = plan_text(kpi_summary(curated, materialize=False))
+    assert "Expand" in lazy
+    text = plan_text(kpi_summary(curated))
+    assert "Expand" not in text and "ExistingRDD" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import sql_name
 
 NULL_MASK = "MASKED_NULL"
 

@@ -58,7 +58,12 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     as a few large row groups would otherwise run its CPU-heavy row cleaning in a few tasks, so
     it is redistributed round-robin (an explicit count, which AQE does not coalesce away).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan's own splits.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

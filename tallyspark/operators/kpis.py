@@ -139,14 +139,16 @@ _TOTALS = (
 
 
 def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG, *,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, unique_ids: bool = False) -> DataFrame:
     """All sixteen KPIs as long rows ``(kpi, label, value, rank)``.
 
     One grouping-sets aggregation computes every breakdown, the product groups and the grand
     totals in a single pass over the curated table; distinct transaction ids come from a second
     aggregate. The grouped result (one row per group, not per sale) is checkpointed once, so
     the sixteen KPI branches read it instead of each recomputing the curated table. Counts are
-    returned as doubles.
+    returned as doubles. With ``unique_ids`` (the input holds one row per transaction id, as
+    the curated table does by construction) distinct ids are the non-null id count of the grand
+    total, so no second pass is needed.
     """
     dims = [CATEGORY, "city", "payment_method", "payment_status", PRODUCT]
     sets = [[d] for d in dims] + [[]]
@@ -157,6 +159,9 @@ def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG, *,
         _msum("discount", config).alias("discount"),
         _qty_sum().alias("quantity"),
         F.count(F.lit(1)).alias("rows"),
+        F.count(config.id_column).alias("ids"),
+        F.coalesce(F.sum(F.col("revenue").cast(config.money_type)), F.lit(0).cast(config.money_type))
+        .alias("revenue_exact"),
         round2(F.avg("price")).alias("avg_price"),
     )
     if materialize:
@@ -178,12 +183,18 @@ def kpi_summary(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG, *,
         parts.append(grand.select(F.lit(name).alias("kpi"), F.lit(None).cast("string").alias("label"),
                                   F.col(m).cast("double").alias("value"),
                                   F.lit(None).cast("int").alias("rank")))
-    t = totals(curated, config)
+    if unique_ids:
+        t = grand.select(F.col("ids").alias("total_transactions"),
+                         safe_divide(F.col("revenue_exact"), F.col("ids")).cast("double")
+                         .alias("average_order_value"))
+    else:
+        t = totals(curated, config)
     parts.append(t.select(F.lit("Total Transactions").alias("kpi"), F.lit(None).cast("string").alias("label"),
                           F.col("total_transactions").cast("double").alias("value"),
                           F.lit(None).cast("int").alias("rank")))
     parts.append(t.select(F.lit("Average Order Value").alias("kpi"), F.lit(None).cast("string").alias("label"),
-                          F.col("average_order_value").alias("value"), F.lit(None).cast("int").alias("rank")))
+                          F.col("average_order_value").cast("double").alias("value"),
+                          F.lit(None).cast("int").alias("rank")))
     products = level(PRODUCT)
     for name, m, rounded in _RANKINGS:
         best = top_k(products.select(F.col(PRODUCT).alias("label"), m), "label", m, config.top_products)

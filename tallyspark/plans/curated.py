@@ -20,7 +20,7 @@ from tallyspark.operators.cleaning import (dedup_keep_first, filter_positive, im
                                            impute_lookup, standardize)
 from tallyspark.operators.common import ensure_parallelism
 from tallyspark.operators.enrich import business_measures, enrich_dimension, preferred_name
-from tallyspark.schemas import CLEAN_COLUMNS, CURATED_COLUMNS, CURATED_SCHEMA
+from tallyspark.schemas import CLEAN_COLUMNS, CURATED_SCHEMA
 from tallyspark.sources.tables import union_sources
 
 
@@ -88,7 +88,3 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     curated = conform_curated(enriched, scope)
     return SalesPlan(union=union, priced=priced, cleaned=cleaned, enriched=enriched,
                      curated=curated, scope=scope)
-
-
-def curated_columns() -> list[str]:
-    return list(CURATED_COLUMNS)

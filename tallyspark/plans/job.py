@@ -95,7 +95,7 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
         written.append(f"{out}/retail_sales_cleaned")
         write_csv(curated, f"{out}/retail_sales_cleaned")
         written.append(f"{out}/kpis_summary")
-        write_kpi_json(kpi_summary(curated, config), f"{out}/kpis_summary")
+        write_kpi_json(kpi_summary(curated, config, unique_ids=True), f"{out}/kpis_summary")
 
         rows_loaded = sum(s["rows"] for s in stats.values())
         rows_exported = kept.get["rows"]

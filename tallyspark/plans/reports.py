@@ -224,7 +224,7 @@ def _curated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All sixteen KPIs as (kpi, label, value, rank)."""
-    return kpis.kpi_summary(_curated(spark, base_dir), CFG)
+    return kpis.kpi_summary(_curated(spark, base_dir), CFG, unique_ids=True)
 
 
 def total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -495,9 +495,16 @@ def workbook_batch_audit_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def workbook_batch_curated_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated sales rows of every workbook whose run succeeds, tagged with its file name."""
-    from tallyspark.plans.workbooks import workbook_batch
-    return workbook_batch(_workbook_files(spark, base_dir), session_salt(spark), CFG).curated
+    """Curated sales rows of every workbook whose run succeeds, tagged with its file name.
+
+    Runs the per-workbook job into a fresh output folder (rows partitioned by workbook) and
+    returns the rows read back from it.
+    """
+    from tallyspark.plans.workbooks import read_workbook_curated, run_workbook_batch
+    from tallyspark.session import output_dir
+    out = output_dir(spark, "workbook-batch")
+    run_workbook_batch(_workbook_files(spark, base_dir), out, session_salt(spark), CFG)
+    return read_workbook_curated(spark, out)
 
 
 # ---- job, audit and sinks ---------------------------------------------------------------------
@@ -537,7 +544,7 @@ def kpi_json_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from tallyspark.session import output_dir
     from tallyspark.sources.sinks import read_kpi_json, write_kpi_json
     out = output_dir(spark, "kpis")
-    write_kpi_json(kpis.kpi_summary(_curated(spark, base_dir), CFG), out)
+    write_kpi_json(kpis.kpi_summary(_curated(spark, base_dir), CFG, unique_ids=True), out)
     return read_kpi_json(spark, out)
 
 

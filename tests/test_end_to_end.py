@@ -101,3 +101,9 @@ def test_repartitioning_does_not_change_results(spark, plan):
     f2 = feed(spark, [r for r in ROWS if r["_src"] == 2]).repartition(3)
     other = build_sales_plan([f1, f2], products(spark, DIM), "test-salt").curated
     assert other.exceptAll(plan.curated).count() == 0 and plan.curated.exceptAll(other).count() == 0
+
+
+def test_kpi_summary_unique_id_path_equals_exact_path(plan):
+    fast = {(r.kpi, r.label): (r.value, r.rank) for r in kpis.kpi_summary(plan.curated, unique_ids=True).collect()}
+    exact = {(r.kpi, r.label): (r.value, r.rank) for r in kpis.kpi_summary(plan.curated).collect()}
+    assert fast == exact

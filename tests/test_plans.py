@@ -43,3 +43,12 @@ def test_kpi_summary_is_one_pass(spark, base):
     text = plan_text(kpi_summary(curated))
     assert "Expand" not in text and "ExistingRDD" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_parallelism_guard_spreads_only_small_inputs(spark):
+    from tallyspark.operators.common import ensure_parallelism
+    one = spark.range(100).coalesce(1)
+    spread = ensure_parallelism(one, 6)
+    assert spread.rdd.getNumPartitions() == 6 and spread.count() == 100
+    many = spark.range(100).repartition(8)
+    assert ensure_parallelism(many, 6) is many

@@ -161,3 +161,22 @@ def read(blocks: Blocks, function: Callable[..., pa.Table], schema: str, heard:
     if heard is None:
         return documents.applyInArrow(function, schema)
     return documents.cogroup(heard.groupBy("block")).applyInArrow(function, schema)
+
+
+def how_common(asked: pa.Table) -> pa.Table:
+    """Answer each value with the number of blocks that have it, as one byte; 255 stands for more."""
+    lists = [unpack(x) for x in asked["payload"].to_pylist()]
+    _, place, count = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    common = np.minimum(count, 255).astype(np.uint8)[place]
+    ends = np.cumsum([len(x) for x in lists])
+    replies = [common[e - len(x) : e].tobytes() for x, e in zip(lists, ends, strict=True)]
+    return messages(asked["part"].to_numpy(), asked["block"].to_numpy(), asked["topic"][0].as_py(), replies)
+
+
+def bytes_for(answers: pa.Table, values: np.ndarray, parts: int) -> np.ndarray:
+    """The answers of how_common to questions()."""
+    bounds = part_bounds(values, parts)
+    found = np.zeros(len(values), np.uint8)
+    for part, payload in zip(answers["part"].to_pylist(), answers["payload"].to_pylist(), strict=True):
+        found[bounds[part] : bounds[part + 1]] = np.frombuffer(payload, np.uint8)
+    return found

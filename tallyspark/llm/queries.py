@@ -14,6 +14,7 @@ from tallyspark.llm.packing import pack
 from tallyspark.llm.passage_dedup import remove_repeated_passages
 from tallyspark.llm.personal_data import KINDS, remove_personal_data
 from tallyspark.llm.substring_dedup import remove_repeated_strings
+from tallyspark.llm.text_near_dedup import near_duplicate_texts
 from tallyspark.llm.tokens import token_pieces
 from tallyspark.llm.url_filter import Rule, judge_urls
 from tallyspark.session import ship_package
@@ -57,6 +58,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.drop("text").select("*", base_failed.alias("base_failed"), (~base_failed & quality.passes("v1")).alias("kept"))
 
 
+def linked_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents: four-word shingles, Jaccard similarity of 0.85 or more."""
+    return near_duplicate_texts(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def mix_attributes() -> dict[str, Column]:
     words = quality.word_count(F.col("text"))
     return {"topic": F.when(F.instr("text", " | ") > 0, "table").when(words < 100, "note").otherwise("prose")}

@@ -15,7 +15,9 @@ from tallyspark.session import shared_dir
 
 #: Longest extension of a prefix, and how many index entries one comparison of two texts is worth.
 _MOST_MATCHES, _COMPARISON_COST = 6, 20
-_SCHEMA = "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>, shingles array<long>"
+#: Texts with a common shingle beyond which they are compared in blocks, and the texts in a block.
+_CROWD, _CROWD_BLOCK = 40, 1024
+_SCHEMA = "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>, places array<int>, shingles array<long>"
 
 
 def near_duplicate_texts(
@@ -29,9 +31,10 @@ def near_duplicate_texts(
     only texts that share k entries are compared. Texts with fewer shared shingles than k are done.
 
     Equal sets are taken together. Before pairs are formed, texts are compared with one likely partner
-    in a few passes, and linked ones are treated as one component from then on. The last pass forms
-    every remaining pair between different components, so a large group of near copies is never
-    expanded, and no link that joins components is lost.
+    in a few passes, and linked ones are treated as one component from then on. The last pass compares
+    all that is left between different components: pair by pair where few texts share a shingle, and in
+    blocks of texts where many do, which only links leave. So no group is expanded into its pairs, and
+    no link that joins components is lost.
 
     A text with fewer words than a shingle has is one shingle; one without words is linked with nothing.
     A to Z count as a to z. Returns per row: doc_id, n_shingles and component_id, the smallest doc_id
@@ -43,7 +46,7 @@ def near_duplicate_texts(
     sets = rows.where("doc_id is not null and n_shingles > 0")
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     held = sets.where("prefix is not null").dropDuplicates(["digest"]).join(classes, "digest")
-    held = held.select("class_id", "n_shingles", "matches", "prefix", "shingles").checkpoint()
+    held = held.select("class_id", "n_shingles", "matches", "prefix", "places", "shingles").checkpoint()
 
     links = _links(held, percent)
     component = connected_components(links)
@@ -90,18 +93,17 @@ def _leading_shingles(documents: DataFrame, id_column: str, text_column: str, wo
             if first[digest] == i and len(shingles) and ids[i] is not None:
                 place = np.searchsorted(values, shingles)
                 chosen = _prefix(shingles, common[place], here[place], percent)
-            matches, prefix = chosen or (None, None)
-            out.append((ids[i], len(shingles), digest, matches, prefix, shingles.view(np.int64) if chosen else None))
-        columns = zip(*out, strict=True) if out else [[]] * 6
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        names = ["doc_id", "n_shingles", "digest", "matches", "prefix", "shingles"]
+            out.append((ids[i], len(shingles), digest, *(chosen or (None, None, None)), shingles.view(np.int64) if chosen else None))
+        columns = zip(*out, strict=True) if out else [[]] * 7
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+        names = ["doc_id", "n_shingles", "digest", "matches", "prefix", "places", "shingles"]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     return b.read(dealt, lead, _SCHEMA, b.ask(dealt, send, b.how_common))
 
 
-def _prefix(shingles: np.ndarray, common: np.ndarray, here: np.ndarray, percent: int) -> tuple[int, np.ndarray] | None:
-    """Matches to ask for and the shared shingles of the prefix; None if no text can be similar.
+def _prefix(shingles: np.ndarray, common: np.ndarray, here: np.ndarray, percent: int) -> tuple[int, np.ndarray, np.ndarray] | None:
+    """Matches to ask for, and the shared shingles of the prefix with their places; None if no text can be similar.
 
     common: blocks that have each shingle; here: texts of this block that have it.
     """
@@ -117,8 +119,8 @@ def _prefix(shingles: np.ndarray, common: np.ndarray, here: np.ndarray, percent:
         price = cost[last] * (1 + _COMPARISON_COST / matches)
         if best is None or price < best[0]:
             best = price, matches, last
-    prefix = order[: best[2] + 1]
-    return best[1], shingles[prefix[others[: best[2] + 1] > 0]].view(np.int64)
+    places = np.flatnonzero(others[: best[2] + 1] > 0).astype(np.int32)
+    return best[1], shingles[order[places]].view(np.int64), places
 
 
 def _similar(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
@@ -132,37 +134,56 @@ def _similar(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
 
 def _links(held: DataFrame, percent: int) -> DataFrame:
     """Links that join the classes into the same components as all links do."""
-    entries = held.select("class_id", "n_shingles", "matches", F.explode("prefix").alias("shingle"))
+    entries = held.select("class_id", "n_shingles", "matches", F.explode(F.arrays_zip("prefix", "places")).alias("entry"))
+    entries = entries.select("class_id", "n_shingles", "matches", F.col("entry.prefix").alias("shingle"), F.col("entry.places").alias("place"))
     links = held.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(3):
-        left = _between_components(entries, links).checkpoint()
+        left = _between_components(entries, links, percent).checkpoint()
         found = _similar(_likely_partners(left, percent, turn), held, percent).checkpoint()
         links = links.union(found)
-    left = _between_components(entries, links).checkpoint()
-    return links.union(_similar(_all_partners(left, percent), held, percent)).checkpoint()
+    left = _between_components(entries, links, percent)
+    left = left.join(left.groupBy("shingle").agg(F.count("*").alias("n_texts")), "shingle").checkpoint()
+    pairs = _all_partners(left.where(F.col("n_texts") <= _CROWD).drop("n_texts"), percent)
+    crowds = _linked_in_crowds(left.where(F.col("n_texts") > _CROWD), held, percent)
+    return links.union(_similar(pairs, held, percent)).union(crowds).checkpoint()
 
 
-def _between_components(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Index entries of shingles that still occur in two components or more, with the component."""
+def _between_components(entries: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Index entries that can still lead to a link between two components, with the component."""
     component = connected_components(links)
     labelled = entries.join(component, F.col("class_id") == F.col("node"), "left").drop("node")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "class_id"))
+    smallest = labelled.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
+    useful = _early(F.col("n_shingles"), F.col("smallest"), F.col("place"), F.col("matches"), percent)
+    labelled = labelled.join(smallest, "shingle").where(useful).drop("smallest")
     counts = labelled.groupBy("shingle", "component_id").agg(F.count("*").alias("n"))
     largest = counts.groupBy("shingle").agg(F.count("*").alias("components"), F.max_by("component_id", F.struct("n", "component_id")).alias("largest"))
     return labelled.join(largest.where("components > 1").select("shingle", "largest"), "shingle")
 
 
-def _fitting(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return (100 * F.least(a, b)) >= percent * F.greatest(a, b)
+def _early(size: Column, other: Column, place: Column, matches: Column, percent: int) -> Column:
+    """Whether a shingle at this place counts among the matches asked for.
+
+    Similar sets of these sizes share percent * (size + other) / (100 + percent) shingles or more. So the
+    first k shared ones leave at least that many, less k - 1, from the last of them on. A text whose
+    leading shingles are its own thus drops out before it meets the large group that it resembles.
+    """
+    return percent * (size + other) <= (100 + percent) * (size - place + matches - 1)
+
+
+def _can_link(one: str, other: str, percent: int) -> Column:
+    """Whether two entries of a shingle count for the pair of their texts; one and other prefix the columns."""
+    x, y = F.col(f"{one}n_shingles"), F.col(f"{other}n_shingles")
+    asked = F.least(f"{one}matches", f"{other}matches")
+    sizes = 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    return sizes & _early(x, y, F.col(f"{one}place"), asked, percent) & _early(y, x, F.col(f"{other}place"), asked, percent)
 
 
 def _likely_partners(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """For each class the one of another component that leads most of its shingles."""
-    rank = F.struct(F.xxhash64(F.lit(turn), "class_id").alias("rank"), "class_id", "component_id", "n_shingles")
-    leaders = entries.where("component_id = largest").groupBy("shingle").agg(F.min(rank).alias("lead"))
-    pairs = entries.where("component_id <> largest").join(leaders, "shingle")
-    pairs = pairs.where(_fitting(F.col("n_shingles"), F.col("lead.n_shingles"), percent))
+    lead = F.struct(F.xxhash64(F.lit(turn), "class_id").alias("rank"), "class_id", "n_shingles", "matches", "place")
+    leaders = entries.where("component_id = largest").groupBy("shingle").agg(F.min(lead).alias("lead"))
+    pairs = entries.where("component_id <> largest").join(leaders, "shingle").where(_can_link("", "lead.", percent))
     counts = pairs.groupBy("class_id", F.col("lead.class_id").alias("other")).count()
     best = counts.groupBy("class_id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     return best.select(F.col("class_id").alias("a"), F.col("other").alias("b"))
@@ -170,9 +191,45 @@ def _likely_partners(entries: DataFrame, percent: int, turn: int) -> DataFrame:
 
 def _all_partners(entries: DataFrame, percent: int) -> DataFrame:
     """Every pair between components that shares as many entries as the less demanding of the two asks for."""
-    one = entries.where("component_id <> largest").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("class_id", "component_id", "n_shingles", "matches")), "largest")
-    other = entries.drop("largest")
+    one = entries.where("component_id <> largest").drop("largest")
+    one = one.select("shingle", *(F.col(c).alias(f"_{c}") for c in one.columns if c != "shingle"))
     once = (F.col("component_id") == F.col("largest")) | (F.col("_class_id") < F.col("class_id"))
-    pairs = one.join(other, "shingle").where((F.col("_component_id") != F.col("component_id")) & once & _fitting(F.col("n_shingles"), F.col("_n_shingles"), percent))
+    pairs = one.join(entries, "shingle").where((F.col("_component_id") != F.col("component_id")) & once & _can_link("_", "", percent))
     ends = F.least("_class_id", "class_id").alias("a"), F.greatest("_class_id", "class_id").alias("b")
     return pairs.groupBy(*ends).agg(F.count("*").alias("n"), F.min(F.least("_matches", "matches")).alias("asked")).where("n >= asked").select("a", "b")
+
+
+def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Links between components among texts that share a common shingle, found in blocks of texts.
+
+    The first shingle that two similar sets share is early enough to count as their only match, so just
+    the shingles for which that holds bring texts together.
+    """
+    smallest = entries.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
+    first = entries.join(smallest, "shingle").where(_early(F.col("n_shingles"), F.col("smallest"), F.col("place"), F.lit(1), percent))
+    blocks = F.ceil(F.col("n_texts") / _CROWD_BLOCK)
+    block = F.pmod(F.xxhash64("class_id"), blocks)
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(F.least(other, block).alias("low"), F.greatest(other, block).alias("high"), block.alias("own")))
+    dealt = first.select("shingle", "class_id", "component_id", F.explode(meetings).alias("at")).select("shingle", "at.*", "class_id", "component_id")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        own, low, high = (rows[c].to_numpy() for c in ("own", "low", "high"))
+        ids, components = rows["class_id"].to_numpy(), rows["component_id"].to_numpy()
+        sets = rows["shingles"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, place = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        ends = np.append(0, np.cumsum(sizes))
+        present = np.zeros(int(place.max()) + 1, np.int32)
+        found = []
+        for i in np.flatnonzero(own == low).tolist():
+            mine = place[ends[i] : ends[i + 1]]
+            present[mine] = 1
+            both = np.add.reduceat(present[place], ends[:-1])
+            present[mine] = 0
+            linked = (100 * both >= percent * (sizes + sizes[i] - both)) & (components != components[i]) & (own == high)
+            _, one_each = np.unique(components[linked], return_index=True)
+            found += [(ids[i], j) for j in ids[linked][one_each].tolist()]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    together = dealt.join(held.select("class_id", "shingles"), "class_id")
+    return together.groupBy("shingle", "low", "high").applyInArrow(compare, "a long, b long")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import quality_rules as quality
 from tallyspark.llm.embedding_dedup import near_duplicate_vectors
+from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.mixing import mix_to_targets
 from tallyspark.llm.packing import pack
 from tallyspark.llm.passage_dedup import remove_repeated_passages
@@ -80,6 +81,11 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from six sevenths of them."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document holds."""
     found = remove_repeated_strings(_table(spark, folder, "documents"))

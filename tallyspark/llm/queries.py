@@ -31,9 +31,9 @@ URL_RULES = (
 
 #: Wanted shares of tokens. Tables are texts laid out with bars, notes have fewer than 100 words.
 MIX_TARGETS = {
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.13},
-    "source": {"src0": 0.2},
-    "topic": {"table": 0.05, "note": 0.05},
+    "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.11},
+    "source": {"src0": 0.25},
+    "topic": {"table": 0.03, "note": 0.015},
 }
 
 

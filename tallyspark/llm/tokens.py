@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyspark.llm.blocks import chunks
 from tallyspark.llm.words import blank_bytes, column_bytes
 
+#: Larger runs of text repeat more of their words; this many bytes need about 200 MB.
+_CHUNK_BYTES = 8 << 20
 #: White space beyond the six ASCII blanks; beside it, a text can't be cut at blanks.
-_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_MAX_KNOWN = 1_000_000
+_OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class Encoder:
@@ -28,33 +29,34 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, int] = {}
-        self._ids: list[np.ndarray] = []
-
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        """Places of the pieces' ids in self._ids."""
-        if len(self._known) > _MAX_KNOWN:
-            self._known, self._ids = {}, []
-        new = [p for p in pieces if p not in self._known]
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[piece] = len(self._ids)
-            self._ids.append(np.array(found.ids, np.uint32))
-        return np.array([self._known[p] for p in pieces], np.int64)
+        self._mark, self._mark_id = self._boundary()
+
+    def _boundary(self) -> tuple[str, int]:
+        """A special token; no other token reaches across it."""
+        special = [(token.content, i) for i, token in self._tokenizer.get_added_tokens_decoder().items() if token.special]
+        if not special:
+            raise ValueError("the tokenizer needs a special token")
+        return special[0]
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after the other, and how many each has: one call, with marks between pieces."""
+        joined = self._mark.join(pieces.to_pylist())
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        marks = ids == self._mark_id
+        ends = np.append(np.flatnonzero(marks), len(ids))
+        return ids[~marks], np.diff(ends, prepend=-1) - 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text begins; null texts are empty."""
         plain = texts.fill_null("")
-        found = column_bytes(plain)
+        found = column_bytes(pc.replace_substring(plain, self._mark, " "))
         blank = blank_bytes(found.data)
         begins = np.append(False, ~blank[:-1]) & blank if len(blank) else blank
         begins[found.offsets[:-1][np.diff(found.offsets) > 0]] = True
         cuts = np.flatnonzero(begins)
         offsets = np.append(cuts, len(found.data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(found.data)).dictionary_encode()
-        numbers = self._numbers(pieces.dictionary.to_pylist())
-        lists = [self._ids[n] for n in numbers.tolist()]
-        sizes = np.array([len(x) for x in lists], np.int64)
-        flat = np.concatenate([*lists, np.zeros(0, np.uint32)])
+        flat, sizes = self._encode_pieces(pieces.dictionary) if len(cuts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
         which = pieces.indices.to_numpy()
         lengths = sizes[which]
         ends = np.append(0, np.cumsum(lengths))
@@ -62,8 +64,9 @@ class Encoder:
         return self._mended(plain, ids, ends[np.searchsorted(cuts, found.offsets)])
 
     def _mended(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode texts with other white space as a whole."""
-        odd = {i: t for i, t in enumerate(texts.to_pylist()) if _OTHER_SPACE.search(t)}
+        """Encode texts with other white space, or with the mark itself, as a whole."""
+        strange = pc.or_(pc.match_substring_regex(texts, _OTHER_SPACE), pc.match_substring(texts, self._mark))
+        odd = {i: texts[i].as_py() for i in np.flatnonzero(strange.to_numpy(zero_copy_only=False)).tolist()}
         if not odd:
             return ids, bounds
         lists = [ids[s:e] for s, e in zip(bounds, bounds[1:], strict=False)]
@@ -86,7 +89,7 @@ def token_pieces(
     def encode(batches):
         encoder = Encoder(tokenizer)
         for batch in batches:
-            for first, texts in chunks(batch[1]):
+            for first, texts in chunks(batch[1], _CHUNK_BYTES):
                 ids, bounds = encoder.encode(texts)
                 out = []
                 for i, (begin, end) in enumerate(zip(bounds.tolist(), bounds.tolist()[1:], strict=False)):

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import sql_name
 
-_ISO = "'^\\\\d{4}-\\\\d{1,2}-\\\\d{1,2}([ T]\\\\d{2}:\\\\d{2}:\\\\d{2})?$'"
-_DAY_FIRST = "'^\\\\d{1,2}/\\\\d{1,2}/\\\\d{4}$'"
-_MONTH_FIRST = "'^\\\\d{1,2}-\\\\d{1,2}-\\\\d{4}$'"
+_ISO = "'^\\\\d{4}-\\\\d{1,2}-\\\\d{1,2}([ T]\\\\d{2}:\\\\d{2}:\\\\d{2})?\\\\z'"
+_DAY_FIRST = "'^\\\\d{1,2}/\\\\d{1,2}/\\\\d{4}\\\\z'"
+_MONTH_FIRST = "'^\\\\d{1,2}-\\\\d{1,2}-\\\\d{4}\\\\z'"
 
 
 def parse_timestamp_sql(x: str) -> str:
@@ -54,7 +54,7 @@ def _parse_column(s: Column) -> Column:
     zero = F.lit(0)
     iso = make(part(1), part(2), part(3), F.coalesce(part(4), zero), F.coalesce(part(5), zero),
                F.coalesce(part(6), zero))
-    return (F.when(s.rlike("^\\d{4}-\\d{1,2}-\\d{1,2}([ T]\\d{2}:\\d{2}:\\d{2})?$"), iso)
-            .when(s.rlike("^\\d{1,2}/\\d{1,2}/\\d{4}$"), make(part(3), part(2), part(1), zero, zero, zero))
-            .when(s.rlike("^\\d{1,2}-\\d{1,2}-\\d{4}$"), make(part(3), part(1), part(2), zero, zero, zero))
+    return (F.when(s.rlike("^\\d{4}-\\d{1,2}-\\d{1,2}([ T]\\d{2}:\\d{2}:\\d{2})?\\z"), iso)
+            .when(s.rlike("^\\d{1,2}/\\d{1,2}/\\d{4}\\z"), make(part(3), part(2), part(1), zero, zero, zero))
+            .when(s.rlike("^\\d{1,2}-\\d{1,2}-\\d{4}\\z"), make(part(3), part(1), part(2), zero, zero, zero))
             .cast("timestamp_ntz"))

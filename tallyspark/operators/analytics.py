@@ -85,30 +85,32 @@ def daily_anomalies(curated: DataFrame, threshold: float = 3.5,
     return out.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 
 
-def demand_forecast(curated: DataFrame, horizon_months: int = 3) -> DataFrame:
+def demand_forecast(curated: DataFrame) -> DataFrame:
     """Units forecast per product for the month after the last month with sales.
 
-    The forecast is the mean of the product's units over the last ``horizon_months`` calendar
-    months of the table (months without sales count as zero), plus a linear trend term from the
-    latest month's distance to that mean. Negative forecasts become 0.
+    A straight line is fitted to the product's monthly units from its first sale to the table's last
+    month, months without sales counting as zero, and carried on by one month. A product with a
+    single month keeps its level. Negative forecasts become 0.
     """
     dated = curated.where(F.col("transaction_year").isNotNull() & F.col(PRODUCT).isNotNull())
     pm = _materialize(dated.groupBy(F.col(PRODUCT).alias("product_name"), _month_index().alias("m"))
-                      .agg(F.sum("quantity").alias("units")))
+                      .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
     last = pm.select(F.max("m")).scalar()
-    recent = pm.where(F.col("m") > last - horizon_months)
-    per = (recent.groupBy("product_name")
-           .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units_window"),
-                F.coalesce(F.sum(F.when(F.col("m") == last, F.col("units"))), F.lit(0)).alias("units_last_month"),
-                F.count(F.lit(1)).alias("months_with_sales")))
-    mean = F.col("units_window") / F.lit(float(horizon_months))
-    trend = (F.col("units_last_month") - mean) / F.lit(max(1.0, (horizon_months - 1) / 2.0))
-    forecast = F.greatest(mean + trend, F.lit(0.0))
+    per = pm.groupBy("product_name").agg(
+        F.min("m").alias("first"), F.sum("units").alias("units"), F.sum(F.col("m") * F.col("units")).alias("mu"),
+        F.coalesce(F.sum(F.when(F.col("m") == last, F.col("units"))), F.lit(0)).alias("units_last_month"),
+        F.count(F.lit(1)).alias("months_with_sales"))
+    n = (last - F.col("first") + 1).cast("double")
+    mean = F.col("units") / n
+    middle = (n - 1) / 2
+    # Sum of (x - middle) * units over sum of (x - middle)^2, for x from 0 to n - 1.
+    slope = safe_divide(F.col("mu") - (F.col("first") + middle) * F.col("units"), n * (n * n - 1) / 12)
+    forecast = F.greatest(mean + F.when(n > 1, slope).otherwise(0.0) * (n - middle), F.lit(0.0))
     nxt = last + 1
     next_month = F.make_date(F.floor(nxt / 12).cast("int"), (nxt % 12 + 1).cast("int"), F.lit(1))
-    return per.select("product_name", next_month.alias("forecast_month"),
-                      F.col("units_window").cast("bigint"), F.col("units_last_month").cast("bigint"),
-                      F.col("months_with_sales").cast("int"), forecast.alias("forecast_units"))
+    return per.select("product_name", next_month.alias("forecast_month"), F.col("units").cast("bigint"),
+                      F.col("units_last_month").cast("bigint"), F.col("months_with_sales").cast("int"),
+                      forecast.alias("forecast_units"))
 
 
 def churn_risk(curated: DataFrame, min_gap_days: int = 30, factor: float = 2.0,
@@ -117,12 +119,11 @@ def churn_risk(curated: DataFrame, min_gap_days: int = 30, factor: float = 2.0,
 
     A customer is expected back within ``factor`` times their mean gap between purchase days
     (at least ``min_gap_days``). ``churn_score`` is the days since the last purchase, measured
-    to the table's latest date, over that allowance, capped at 1; ``at_risk`` when it is 1.
+    to the table's latest date, over that allowance; ``at_risk`` from 1. Customers without a dated purchase have no score.
     """
-    dated = curated.where(F.col("transaction_date").isNotNull())
     day = F.to_date("transaction_date")
     # Guests (null customer id) form one group here, so the latest date covers every sale.
-    per = _materialize(dated.groupBy("customer_id")
+    per = _materialize(curated.groupBy("customer_id")
                        .agg(F.min(day).alias("first_purchase"), F.max(day).alias("last_purchase"),
                             F.count_distinct(day).alias("purchase_days"),
                             money_sum("revenue", config.money_type).alias("monetary")))
@@ -132,18 +133,17 @@ def churn_risk(curated: DataFrame, min_gap_days: int = 30, factor: float = 2.0,
     gap = F.when(F.col("purchase_days") > 1, span / (F.col("purchase_days") - 1))
     allowance = F.greatest(F.coalesce(gap * factor, F.lit(float(min_gap_days))), F.lit(float(min_gap_days)))
     recency = F.datediff(latest, F.col("last_purchase"))
-    score = F.least(recency / allowance, F.lit(1.0))
+    score = recency / allowance
     return per.select("customer_id", "last_purchase", recency.cast("int").alias("recency_days"),
                       F.col("purchase_days").cast("bigint"), gap.alias("mean_gap_days"), "monetary",
                       score.alias("churn_score"), (score >= 1.0).alias("at_risk"))
 
 
-def trend_correlation(curated: DataFrame, min_months: int = 3) -> DataFrame:
-    """Pearson correlation of each product's monthly units with the total monthly units.
+def trend_correlation(curated: DataFrame) -> DataFrame:
+    """Pearson correlation of each product's monthly units with those of all other products.
 
-    Months come from the whole table (a product's months without sales count as zero), so a
-    product that follows the overall trend scores near 1. Products sold in fewer than
-    ``min_months`` months get a null correlation.
+    Months come from the whole table (months without sales count as zero), so a product that follows
+    the overall trend scores near 1. It is null where either series never changes.
     """
     dated = curated.where(F.col("transaction_year").isNotNull() & F.col(PRODUCT).isNotNull())
     idx = _month_index()
@@ -164,19 +164,23 @@ def trend_correlation(curated: DataFrame, min_months: int = 3) -> DataFrame:
     cov = F.col("sut") - F.col("su") * st / n
     var_u = F.col("suu") - F.col("su") ** 2 / n
     var_t = stt - st ** 2 / n
-    corr = safe_divide(cov, F.sqrt(var_u * var_t))
+    # The others are the total less the product: subtract its own share from both moments.
+    var_others = var_t - 2 * cov + var_u
+    varies = (var_u > 1e-9) & (var_others > 1e-9)
+    corr = F.when(varies, (cov - var_u) / F.sqrt(var_u * var_others))
     return agg.select("product_name", F.col("months_with_sales").cast("int"),
                       F.col("su").cast("bigint").alias("units"),
-                      F.when(F.col("months_with_sales") >= min_months, corr).alias("corr_with_total"))
+                      corr.alias("corr_with_others"))
 
 
-def recommendations(curated: DataFrame, per_customer: int = 5, pool: int = 20,
+def recommendations(curated: DataFrame, per_customer: int = 5,
                     config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
     """Up to ``per_customer`` products per customer from their favourite master category.
 
     The favourite category is the one with the customer's highest revenue (ties by name). The
-    candidates are that category's ``pool`` best-selling products by units; products the
-    customer already bought are skipped; the rest keep their popularity order.
+    candidates are all its products by units sold; those the customer already bought are skipped.
+    A customer who bought n of them needs only the first n + ``per_customer`` ranks, so the work
+    stays in proportion to the purchases.
     """
     rows = curated.where(F.col("customer_id").isNotNull() & F.col("category_prod").isNotNull()
                          & F.col(PRODUCT).isNotNull())
@@ -188,9 +192,14 @@ def recommendations(curated: DataFrame, per_customer: int = 5, pool: int = 20,
     popular = (rows.groupBy(F.col("category_prod").alias("category"), F.col(PRODUCT).alias("product_name"))
                .agg(F.sum("quantity").alias("units")))
     pop_w = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("product_name"))
-    top = popular.withColumn("popularity", F.row_number().over(pop_w)).where(F.col("popularity") <= pool)
-    bought = rows.select("customer_id", F.col(PRODUCT).alias("product_name")).distinct()
-    cand = fav.join(F.broadcast(top), "category").join(bought, ["customer_id", "product_name"], "left_anti")
+    top = popular.withColumn("popularity", F.row_number().over(pop_w))
+    bought = rows.select("customer_id", F.col("category_prod").alias("category"),
+                         F.col(PRODUCT).alias("product_name")).distinct()
+    counts = bought.groupBy("customer_id", "category").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    ranks = fav.join(counts, ["customer_id", "category"]).select(
+        "customer_id", "category", F.explode(F.sequence(F.lit(1), F.col("n") + per_customer)).alias("popularity"))
+    cand = (ranks.join(top, ["category", "popularity"])
+            .join(bought, ["customer_id", "category", "product_name"], "left_anti"))
     rank_w = Window.partitionBy("customer_id").orderBy("popularity")
     return (cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= per_customer)
             .select("customer_id", F.col("rank").cast("int"), "product_name", "category",

@@ -76,24 +76,35 @@ def test_seasonality_brute_force(curated):
 
 
 def test_demand_forecast_brute_force(curated):
-    got = {r.product_name: r for r in A.demand_forecast(curated, horizon_months=3).collect()}
-    # Last month is 2025-04; the window is 2025-02..2025-04.
-    units = {}
-    last = {}
+    got = {r.product_name: r for r in A.demand_forecast(curated).collect()}
+    series = {}
     for r in curated_rows():
-        if r["transaction_year"] and (r["transaction_year"], r["transaction_month"]) >= (2025, 2):
-            p = r["product_name_standardized"]
-            units[p] = units.get(p, 0) + r["quantity"]
-            if r["transaction_month"] == 4:
-                last[p] = last.get(p, 0) + r["quantity"]
-    assert set(got) == set(units)
-    for p, u in units.items():
-        mean = u / 3
-        assert got[p].units_window == u
-        assert got[p].forecast_units == pytest.approx(max(mean + (last.get(p, 0) - mean), 0.0))
+        if r["transaction_year"]:
+            months = series.setdefault(r["product_name_standardized"], {})
+            months[r["transaction_month"]] = months.get(r["transaction_month"], 0) + r["quantity"]
+    assert set(got) == set(series)
+    for p, months in series.items():
+        y = [months.get(m, 0) for m in range(min(months), 5)]
+        expected = np.polyval(np.polyfit(range(len(y)), y, 1), len(y)) if len(y) > 1 else y[0]
+        assert got[p].forecast_units == pytest.approx(max(expected, 0.0), abs=1e-6)
         assert got[p].forecast_month == dt.date(2025, 5, 1)
 
 
+def test_forecast_carries_a_straight_line_on(spark):
+    rows = [("Lamp", 2025, m, 10 * m) for m in (1, 2, 3)] + [("Desk", 2025, 1, 6)]
+    frame = spark.createDataFrame(rows, "product_name_standardized string, transaction_year int, transaction_month int, quantity int")
+    got = {r.product_name: r.forecast_units for r in A.demand_forecast(frame).collect()}
+    assert got["Lamp"] == pytest.approx(40.0)
+    assert got["Desk"] == 0.0
+
+
+def test_recommendations_reach_beyond_the_best_sellers(spark):
+    rows = [(1, "Toys", f"P{n:02}", 100 - n, 1.0) for n in range(30)] + [(2, "Toys", f"P{n:02}", 1, 1.0) for n in range(20)]
+    frame = spark.createDataFrame(rows, "customer_id long, category_prod string, product_name_standardized string, quantity int, revenue double")
+    got = [r.product_name for r in A.recommendations(frame).where("customer_id = 2").orderBy("rank").collect()]
+    assert got == ["P20", "P21", "P22", "P23", "P24"]
+
+
 def test_churn_brute_force(curated):
     got = {r.customer_id: r for r in A.churn_risk(curated, min_gap_days=30, factor=2.0).collect()}
     assert set(got) == {1, 2, 3, 4}
@@ -103,19 +114,19 @@ def test_churn_brute_force(curated):
     gap = (days[-1] - days[0]).days / (len(days) - 1)
     assert c1.mean_gap_days == pytest.approx(gap)
     assert c1.recency_days == (latest - days[-1]).days
-    assert c1.churn_score == pytest.approx(min((latest - days[-1]).days / max(2 * gap, 30), 1.0))
+    assert c1.churn_score == pytest.approx((latest - days[-1]).days / max(2 * gap, 30))
 
 
 def test_trend_correlation_brute_force(curated):
-    got = {r.product_name: r for r in A.trend_correlation(curated, min_months=2).collect()}
+    got = {r.product_name: r for r in A.trend_correlation(curated).collect()}
     rows = [r for r in curated_rows() if r["transaction_year"]]
     months = sorted({r["transaction_month"] for r in rows})
     total = [sum(r["quantity"] for r in rows if r["transaction_month"] == m) for m in months]
     for p in {r["product_name_standardized"] for r in rows}:
         series = [sum(r["quantity"] for r in rows if r["transaction_month"] == m
                       and r["product_name_standardized"] == p) for m in months]
-        if sum(1 for s in series if s) >= 2:
-            assert got[p].corr_with_total == pytest.approx(np.corrcoef(series, total)[0, 1])
+        others = [t - s for t, s in zip(total, series, strict=True)]
+        assert got[p].corr_with_others == pytest.approx(np.corrcoef(series, others)[0, 1])
 
 
 def test_recommendations_brute_force(curated):

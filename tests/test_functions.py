@@ -90,6 +90,10 @@ def test_parse_timestamp_layouts(spark):
                    None, None, None, None, None, None, None, None, None]
 
 
+def test_dates_match_the_whole_text(spark):
+    assert set(_apply(spark, ["2026-06-01\n", "1/6/2026\n", "6-1-2026\n"], parse_timestamp)) == {None}
+
+
 def test_salted_hash_matches_hashlib(spark):
     # Made-up names and numbers, for the test only.
     vals = ["Asha Rao", "9876543210", " spaced ", "Ünïcode", None]

@@ -1,6 +1,6 @@
 """The curated sales plan: feeds and product master in, one row per surviving sale out.
 
-    union -> lookup price -> median price -> quantity filter -> standardise + mask
+    union -> mask -> lookup price -> median price -> quantity filter -> standardise
           -> keep-first per transaction id -> enrich with master -> measures
 
 The whole plan is lazy; callers decide what to materialise. ``scope`` columns (for example
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
 from tallyspark.operators.cleaning import (dedup_keep_first, filter_positive, impute_group_median,
-                                           impute_lookup, standardize)
+                                           impute_lookup, mask_pii, standardize)
 from tallyspark.operators.common import ensure_parallelism
 from tallyspark.operators.enrich import business_measures, enrich_dimension, preferred_name
 from tallyspark.schemas import CLEAN_COLUMNS, CURATED_SCHEMA
@@ -57,7 +57,12 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     rows than the plan reads).
     """
     scope = tuple(scope)
-    union = union if union is not None else ensure_parallelism(union_sources(list(feeds)))
+    # Personal data is masked before the first shuffle, so no shuffle file or checkpoint holds it.
+    if union is None:
+        union = union_sources(list(feeds))
+        masked = ensure_parallelism(mask_pii(union, salt, config.pii_columns))
+    else:
+        masked = mask_pii(union, salt, config.pii_columns)
     dim_rows = broadcast_rows
     if broadcast_rows is not None:
         # The master is checked once (or its known size is used) and then hinted for both joins.
@@ -65,7 +70,7 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
                  else products.limit(broadcast_rows + 1).count()) <= broadcast_rows
         products = F.broadcast(products) if small else products
         dim_rows = None
-    priced = impute_lookup(union, products, scope=scope, broadcast_rows=dim_rows)
+    priced = impute_lookup(masked, products, scope=scope, broadcast_rows=dim_rows)
     if medians is None and median_groups is not None and broadcast_rows is not None:
         # The number of median groups is bounded by the validation scan, so the small median
         # table is broadcast inside this plan instead of being computed ahead of it.

@@ -460,9 +460,9 @@ def required_sheets_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def required_columns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Required columns absent from each required sheet's header."""
     from tallyspark.plans.workbooks import materialize, required_columns
-    from tallyspark.sources.workbook import sheet_manifest
-    decoded = materialize(_decoded(spark, base_dir))
-    return required_columns(decoded, sheet_manifest(decoded), CFG)
+    from tallyspark.sources.workbook import header_cells, sheet_manifest
+    heads = materialize(header_cells(_decoded(spark, base_dir), CFG))
+    return required_columns(heads, sheet_manifest(heads), CFG)
 
 
 def type_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,9 +474,10 @@ def type_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def key_not_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed sheets (workbooks and tables) with empty transaction ids."""
     from tallyspark.plans.workbooks import materialize, null_id_sheets
-    from tallyspark.sources.workbook import sheet_rows
-    decoded = materialize(_decoded(spark, base_dir))
-    wb = null_id_sheets(decoded, sheet_rows(decoded, CFG), CFG.id_column)
+    from tallyspark.sources.workbook import header_cells, sheet_rows
+    decoded = _decoded(spark, base_dir)
+    heads = materialize(header_cells(decoded, CFG))
+    wb = null_id_sheets(heads, sheet_rows(decoded, CFG, heads=heads), CFG.id_column)
     return wb.unionByName(key_not_null_tables(spark, base_dir))
 
 
@@ -497,7 +498,7 @@ def workbook_batch_audit_report(spark: SparkSession, base_dir: str) -> DataFrame
 def workbook_batch_curated_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated sales rows of every workbook whose run succeeds, tagged with its file name.
 
-    Runs the per-workbook job into a fresh output folder (rows partitioned by workbook) and
+    Runs the per-workbook job into a fresh output folder and
     returns the rows read back from it.
     """
     from tallyspark.plans.workbooks import read_workbook_curated, run_workbook_batch

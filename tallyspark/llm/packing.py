@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import shared_dir
 
-_SLOT_ROWS = 50_000
-
 
 class OpenBins:
     """Bins by remaining capacity, below a segment tree that finds the tightest fit in logarithmic time."""
@@ -94,9 +94,9 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     shared_dir(pieces.sparkSession)
     length = F.col(length_column).cast("long")
     kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
-    total = pieces.count()
-    slots = max(1, -(-total // _SLOT_ROWS))
-    dealt = pieces.select(F.struct(*kept).alias("row"), length.alias("n"), F.pmod(F.xxhash64(*kept), F.lit(slots)).alias("slot")).checkpoint()
+    found = pieces.select(F.struct(*kept).alias("row"), length.alias("n")).checkpoint()
+    slots = 1 + math.isqrt(found.count())
+    dealt = found.withColumn("slot", F.pmod(F.xxhash64("row"), F.lit(slots)))
     sizes = dealt.groupBy("n", "slot").count()
     counts = {r[0]: r[1] for r in sizes.groupBy("n").agg(F.sum("count")).limit(capacity + 2).collect()}
     if any(n is None or not 0 < n <= capacity for n in counts):

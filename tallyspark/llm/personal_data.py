@@ -116,8 +116,8 @@ def _surroundings(text: str, reach: int) -> Iterator[tuple[str, str, str, int]]:
 def texts_with_terms(documents: DataFrame, terms: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Which texts hold which terms: doc_id and term, once per row of documents.
 
-    Texts are first searched with a bit table of fixed size, so few words that are no terms leave the
-    scan; a join with terms then removes those.
+    Texts are searched with a bit table of fixed size, so a few words that are no terms are among the
+    rows. Callers join with terms once they have counted, so that a common term is not one task.
     """
 
     def mark(batches):
@@ -142,7 +142,7 @@ def texts_with_terms(documents: DataFrame, terms: DataFrame, id_column: str, tex
     source = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     if not marks:
         source = source.limit(0)
-    return source.mapInArrow(search, "doc_id long, term string").join(terms.select("term"), "term", "left_semi")
+    return source.mapInArrow(search, "doc_id long, term string")
 
 
 def _places(words: Words) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +13,26 @@ from pyspark.sql import DataFrame
 from tallyspark.llm.blocks import chunks
 from tallyspark.llm.words import blank_bytes, column_bytes
 
-#: Larger runs of text repeat more of their words; this many bytes need about 200 MB.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
+#: Size of the pieces, with their ids, that a process remembers, and pieces encoded in one call.
+_KNOWN_BYTES, _CALL_PIECES = 48 << 20, 20_000
+#: After a letter, these begin a new piece, so that a word is the same before every stop.
+_STOPS = b".,;:!?)|"
 #: White space beyond the six ASCII blanks; beside it, a text can't be cut at blanks.
 _OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
+_LETTER, _STOP = np.zeros((2, 256), bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[list(_STOPS)] = True
+
+
 class Encoder:
     """Encodes columns of texts with a byte-level BPE tokenizer of the tokenizers library.
 
     Such a tokenizer never joins a blank to the word before it. So a text is cut in front of every
-    run of blanks, and each distinct piece is encoded once. Results equal those for whole texts.
+    run of blanks, and between a letter and a stop. Each distinct piece is encoded once, and remembered
+    while there is room. Results equal those for whole texts.
     """
 
     def __init__(self, path: str):
@@ -30,6 +40,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._mark, self._mark_id = self._boundary()
+        self._known = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _boundary(self) -> tuple[str, int]:
         """A special token; no other token reaches across it."""
@@ -39,12 +50,29 @@ class Encoder:
         return special[0]
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces, one after the other, and how many each has: one call, with marks between pieces."""
-        joined = self._mark.join(pieces.to_pylist())
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        marks = ids == self._mark_id
-        ends = np.append(np.flatnonzero(marks), len(ids))
-        return ids[~marks], np.diff(ends, prepend=-1) - 1
+        """Ids of all pieces, one after the other, and how many each has. Marks stand between pieces in a call."""
+        flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(pieces), _CALL_PIECES):
+            joined = self._mark.join(pieces.slice(start, _CALL_PIECES).to_pylist())
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            marks = ids == self._mark_id
+            ends = np.append(np.flatnonzero(marks), len(ids))
+            flat.append(ids[~marks])
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each distinct piece among ids of many pieces: the places, those ids and how many each has."""
+        known, flat, sizes = self._known
+        places = pc.index_in(pieces, value_set=known).fill_null(-1).to_numpy().copy()
+        missing = places < 0
+        new = pieces.filter(pa.array(missing))
+        places[missing] = len(known) + np.arange(len(new))
+        new_flat, new_sizes = self._encode_pieces(new)
+        flat, sizes = np.concatenate([flat, new_flat]), np.concatenate([sizes, new_sizes])
+        if known.nbytes + new.nbytes + flat.nbytes + sizes.nbytes <= _KNOWN_BYTES:
+            self._known = pa.concat_arrays([known, new]), flat, sizes
+        return places, flat, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text begins; null texts are empty."""
@@ -53,11 +81,12 @@ class Encoder:
         blank = blank_bytes(found.data)
         begins = np.append(False, ~blank[:-1]) & blank if len(blank) else blank
         begins[found.offsets[:-1][np.diff(found.offsets) > 0]] = True
+        begins[1:] |= _LETTER[found.data[:-1]] & _STOP[found.data[1:]]
         cuts = np.flatnonzero(begins)
         offsets = np.append(cuts, len(found.data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(found.data)).dictionary_encode()
-        flat, sizes = self._encode_pieces(pieces.dictionary) if len(cuts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
-        which = pieces.indices.to_numpy()
+        places, flat, sizes = self._look_up(pieces.dictionary)
+        which = places[pieces.indices.to_numpy()]
         lengths = sizes[which]
         ends = np.append(0, np.cumsum(lengths))
         ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths) + np.arange(ends[-1])]
@@ -75,6 +104,12 @@ class Encoder:
         return np.concatenate(lists), np.append(0, np.cumsum([len(x) for x in lists]))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The encoder of this process, which later tasks use again."""
+    return Encoder(path)
+
+
 def token_pieces(
     documents: DataFrame, tokenizer: str, longest: int, id_column: str = "doc_id", text_column: str = "text", end_id: int = 0, with_ids: bool = False
 ) -> DataFrame:
@@ -87,7 +122,7 @@ def token_pieces(
     """
 
     def encode(batches):
-        encoder = Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for first, texts in chunks(batch[1], _CHUNK_BYTES):
                 ids, bounds = encoder.encode(texts)

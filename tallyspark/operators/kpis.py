@@ -7,6 +7,7 @@ single aggregation pass with grouping sets.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,6 +115,32 @@ def monthly_trends(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG) ->
                  F.count(F.lit(1)).alias("transactions")))
 
 
+_CUBE = {"year": "transaction_year", "month": "transaction_month", "category": CATEGORY,
+         "city": "city", "payment_method": "payment_method"}
+
+
+def sales_cube(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every combination of period (month, year or all), category, city and payment method.
+
+    ``level`` names the columns a row is split by; the others are totals and null. A null value is
+    a group of its own. Sales are summed per customer and finest group first, so the 24 grouping
+    sets expand those sums instead of single sales.
+    """
+    money = [F.sum(F.col(m).cast(config.money_type)).alias(m) for m in ("revenue", "profit")]
+    finest = curated.groupBy(*(F.col(c).alias(name) for name, c in _CUBE.items()), "customer_id").agg(
+        *money, F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("transactions"))
+    labels = ("category", "city", "payment_method")
+    sets = [[*period, *split] for period in ([], ["year"], ["year", "month"])
+            for n in range(len(labels) + 1) for split in combinations(labels, n)]
+    level = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in _CUBE))
+    cube = finest.groupingSets(sets, *_CUBE).agg(
+        level.alias("level"), _msum("revenue", config).alias("revenue"), _msum("profit", config).alias("profit"),
+        _qty_sum().alias("quantity"), F.sum("transactions").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"))
+    return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *_CUBE,
+                       "revenue", "profit", "quantity", "transactions", "customers")
+
+
 # KPI name, grouping column, measure, rounding. Breakdowns keep every label.
 _BREAKDOWNS = (
     ("Revenue by Category", CATEGORY, "revenue", False),

@@ -276,6 +276,19 @@ SELECT transaction_year, transaction_month, {_money('revenue')} AS revenue, {_mo
 FROM curated_sales WHERE transaction_year IS NOT NULL AND transaction_month IS NOT NULL
 GROUP BY transaction_year, transaction_month
 """)
+SALES_CUBE_SQL = _q(f"""
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(transaction_year) = 0 THEN 'year' END,
+           CASE WHEN grouping(transaction_month) = 0 THEN 'month' END,
+           CASE WHEN grouping(category_prod) = 0 THEN 'category' END,
+           CASE WHEN grouping(city) = 0 THEN 'city' END,
+           CASE WHEN grouping(payment_method) = 0 THEN 'payment_method' END), ''), 'all') AS level,
+       transaction_year AS year, transaction_month AS month, category_prod AS category, city, payment_method,
+       {_money('revenue')} AS revenue, {_money('profit')} AS profit,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity, count(*) AS transactions,
+       count(DISTINCT customer_id) AS customers
+FROM curated_sales
+GROUP BY ROLLUP (transaction_year, transaction_month), CUBE (category_prod, city, payment_method)
+""")
 QUALITY_FUNNEL_SQL = _q("""
 SELECT (SELECT count(*) FROM priced) AS rows_loaded,
        (SELECT count(*) FROM priced WHERE price_source IS DISTINCT FROM 'given') AS missing_prices,

@@ -342,6 +342,11 @@ def monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.monthly_trends(_curated(spark, base_dir), CFG)
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by every combination of period, category, city and payment method."""
+    return kpis.sales_cube(_curated(spark, base_dir), CFG)
+
+
 # ---- quality ----------------------------------------------------------------------------------
 
 def _raw_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -55,6 +55,7 @@ PAIRS = [
     (R.category_performance, S.CATEGORY_PERFORMANCE_SQL),
     (R.city_performance, S.CITY_PERFORMANCE_SQL),
     (R.monthly_trends, S.MONTHLY_TRENDS_SQL),
+    (R.sales_cube, S.SALES_CUBE_SQL),
     (R.null_ratio_gate_report, S.NULL_RATIO_GATE_SQL),
     (R.quality_funnel_report, S.QUALITY_FUNNEL_SQL),
     (R.customer_rfm, S.CUSTOMER_RFM_SQL),

@@ -8,7 +8,9 @@ setting ``tallyspark.pii.salt``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_CONFIG
@@ -27,6 +29,7 @@ from tallyspark.sources.tables import (load_sales_inputs, read_feed, read_produc
                                        table_path, union_sources)
 
 CFG = DEFAULT_CONFIG
+log = logging.getLogger("tallyspark.reports")
 
 
 def sales_plan(spark: SparkSession, base_dir: str, *, validate: bool = True,
@@ -39,6 +42,15 @@ def sales_plan(spark: SparkSession, base_dir: str, *, validate: bool = True,
                             median_groups=checked.get("category_groups"))
 
 
+def _logged(check: str, found: DataFrame, flagged: Column) -> DataFrame:
+    """Compute the few rows of a quality check once and log a warning for each flagged one."""
+    from tallyspark.plans.workbooks import materialize
+    found = materialize(found)
+    for row in found.where(flagged).collect():
+        log.warning("data quality warning %s: %s", check, row.asDict())
+    return found
+
+
 def _union(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_sources(list(load_sales_inputs(spark, base_dir).feeds))
 
@@ -162,8 +174,9 @@ def preferred_name_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_keys_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts of cleaned transactions without a usable master name."""
-    return unmatched_keys(sales_plan(spark, base_dir).enriched)
+    """Counts of cleaned transactions without a usable master name; logs a warning if there are any."""
+    found = unmatched_keys(sales_plan(spark, base_dir).enriched)
+    return _logged("unmatched products", found, F.col("unmatched_rows") > 0)
 
 
 def orphan_products_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,8 +383,9 @@ def duplicate_row_count_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def null_ratio_gate_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of null cells in the combined feed and the warning flag."""
-    return null_ratio_gate(_union(spark, base_dir), CFG.null_ratio_threshold)
+    """Share of null cells in the combined feed and the warning flag, which is also logged."""
+    found = null_ratio_gate(_union(spark, base_dir), CFG.null_ratio_threshold)
+    return _logged("null ratio", found, F.col("warning"))
 
 
 def quality_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,10 +395,11 @@ def quality_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_warnings_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The warnings one run raises (null ratio, unmatched products)."""
+    """The warnings one run raises (null ratio, unmatched products); each is also logged."""
     plan = sales_plan(spark, base_dir)
-    return quality_warnings(null_ratio_gate(plan.union, CFG.null_ratio_threshold),
-                            unmatched_keys(plan.enriched))
+    found = quality_warnings(null_ratio_gate(plan.union, CFG.null_ratio_threshold),
+                             unmatched_keys(plan.enriched))
+    return _logged("of the run", found, F.lit(True))
 
 
 def key_not_null_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -143,8 +143,11 @@ def _links(held: DataFrame, percent: int) -> DataFrame:
         links = links.union(found)
     left = _between_components(entries, links, percent)
     left = left.join(left.groupBy("shingle").agg(F.count("*").alias("n_texts")), "shingle").checkpoint()
-    pairs = _all_partners(left.where(F.col("n_texts") <= _CROWD).drop("n_texts"), percent)
-    crowds = _linked_in_crowds(left.where(F.col("n_texts") > _CROWD), held, percent)
+    crowded = left.where(F.col("n_texts") > _CROWD)
+    per_text = crowded.groupBy("class_id").agg(F.count("*").alias("n_crowded"))
+    others = left.where(F.col("n_texts") <= _CROWD).drop("n_texts").join(per_text, "class_id", "left").fillna(0, ["n_crowded"])
+    pairs = _all_partners(others, percent)
+    crowds = _linked_in_crowds(crowded, held, percent)
     return links.union(_similar(pairs, held, percent)).union(crowds).checkpoint()
 
 
@@ -190,20 +193,26 @@ def _likely_partners(entries: DataFrame, percent: int, turn: int) -> DataFrame:
 
 
 def _all_partners(entries: DataFrame, percent: int) -> DataFrame:
-    """Every pair between components that shares as many entries as the less demanding of the two asks for."""
+    """Every pair between components that may share as many entries as the less demanding of the two asks for.
+
+    Crowded shingles are not among the entries. A pair may share as many of them as each of its texts has
+    (n_crowded), so these count as shared. Pairs that share only crowded ones meet in _linked_in_crowds.
+    """
     one = entries.where("component_id <> largest").drop("largest")
     one = one.select("shingle", *(F.col(c).alias(f"_{c}") for c in one.columns if c != "shingle"))
     once = (F.col("component_id") == F.col("largest")) | (F.col("_class_id") < F.col("class_id"))
     pairs = one.join(entries, "shingle").where((F.col("_component_id") != F.col("component_id")) & once & _can_link("_", "", percent))
     ends = F.least("_class_id", "class_id").alias("a"), F.greatest("_class_id", "class_id").alias("b")
-    return pairs.groupBy(*ends).agg(F.count("*").alias("n"), F.min(F.least("_matches", "matches")).alias("asked")).where("n >= asked").select("a", "b")
+    shared = F.count("*") + F.min(F.least("_n_crowded", "n_crowded"))
+    return pairs.groupBy(*ends).agg(shared.alias("n"), F.min(F.least("_matches", "matches")).alias("asked")).where("n >= asked").select("a", "b")
 
 
 def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     """Links between components among texts that share a common shingle, found in blocks of texts.
 
     The first shingle that two similar sets share is early enough to count as their only match, so just
-    the shingles for which that holds bring texts together.
+    the shingles for which that holds bring texts together. Where the first one is not crowded, the pair
+    is among those of _all_partners.
     """
     smallest = entries.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
     first = entries.join(smallest, "shingle").where(_early(F.col("n_shingles"), F.col("smallest"), F.col("place"), F.lit(1), percent))

@@ -6,9 +6,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import pytest
 
+from tallyspark.llm.blocks import in_blocks
 from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.passage_dedup import remove_repeated_passages
 from tallyspark.llm.substring_dedup import remove_repeated_strings
@@ -99,6 +101,20 @@ def test_near_copies(documents, texts, monkeypatch, crowd):
     assert Counter(tuple(r) for r in found) == expected
 
 
+def test_near_copies_that_share_one_rare_shingle_and_a_crowded_template(spark, monkeypatch):
+    """Texts of 100 shingles: all share 91 (similarity 0.835), and two pairs share one more (0.852)."""
+    monkeypatch.setattr("tallyspark.llm.blocks.in_blocks", partial(in_blocks, block_bytes=4000))
+    template = [f"t{i}" for i in range(94)]
+    rows = []
+    for i in range(60):
+        own = [f"own{i}x{k}" for k in range(9)]
+        if i in (10, 20, 30, 40):
+            own[0] = f"pair{i // 25}"
+        rows.append((i, " ".join(template + own)))
+    found = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: {20: 10, 40: 30}.get(i, i) for i in range(60)}
+
+
 def test_scores(documents, texts):
     tokens = [(i, [*words_of(lowered(t)), None]) for i, t in texts]
     held = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 7 == 2

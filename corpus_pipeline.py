@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quality_rules as quality
-from tallyspark.llm.mixing import mix_to_targets
 from tallyspark.llm.packing import pack
 from tallyspark.llm.personal_data import remove_personal_data
-from tallyspark.llm.queries import MIX_TARGETS, SEQUENCE_TOKENS, mix_attributes, tokenizer_path
+from tallyspark.llm.queries import SEQUENCE_TOKENS, mix, tokenizer_path
 from tallyspark.llm.text_near_dedup import near_duplicate_texts
 from tallyspark.llm.tokens import token_pieces
 from tallyspark.session import shared_dir, ship_package
@@ -40,7 +39,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to the target shares of language, source and topic."""
-    return mix_to_targets(docs, quality.word_count(F.col("text")), MIX_TARGETS, ["doc_id"], mix_attributes()).select(*docs.columns)
+    return mix(docs).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,12 +29,10 @@ URL_RULES = (
     Rule("org", "/fr/", "allow"),
 )
 
-#: Wanted shares of tokens. Tables are texts laid out with bars, notes have fewer than 100 words.
-MIX_TARGETS = {
-    "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.11},
-    "source": {"src0": 0.25},
-    "topic": {"table": 0.03, "note": 0.015},
-}
+#: Every language, source and topic has its measured share of words as target, at most a tenth up or down
+#: towards equal shares before they are made to sum to 1. Three fifths of the words stay in any case.
+MIX_TARGETS = {"lang": None, "source": None, "topic": None}
+MIX_SHIFT, MIX_LEAST_KEPT = 0.1, 0.6
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,11 +67,18 @@ def mix_attributes() -> dict[str, Column]:
     return {"topic": F.when(F.instr("text", " | ") > 0, "table").when(words < 100, "note").otherwise("prose")}
 
 
+def mix(documents: DataFrame) -> DataFrame:
+    """A sample of the documents whose words are spread a little more evenly over languages, sources and topics.
+
+    Tables are texts laid out with bars, notes have fewer than 100 words.
+    """
+    words = quality.word_count(F.col("text"))
+    return mix_to_targets(documents, words, MIX_TARGETS, ["doc_id"], mix_attributes(), shift=MIX_SHIFT, least_kept=MIX_LEAST_KEPT)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A sample of the documents whose words meet the target shares of language, source and topic."""
-    documents = _table(spark, folder, "documents")
-    mixed = mix_to_targets(documents, quality.word_count(F.col("text")), MIX_TARGETS, ["doc_id"], mix_attributes())
-    return mixed.select("doc_id", "lang", "source", "sampling_probability", mix_attributes()["topic"].alias("topic"))
+    return mix(_table(spark, folder, "documents")).select("doc_id", "lang", "source", "sampling_probability", mix_attributes()["topic"].alias("topic"))
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

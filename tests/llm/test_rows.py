@@ -16,6 +16,7 @@ from tallyspark.llm.embedding_dedup import near_duplicate_vectors
 from tallyspark.llm.mixing import mix_to_targets
 from tallyspark.llm.packing import pack
 from tallyspark.llm.personal_data import remove_personal_data
+from tallyspark.llm.queries import mix
 from tallyspark.llm.tokens import token_pieces
 from tallyspark.llm.url_filter import DigestArray, Rule, judge_urls
 
@@ -75,6 +76,23 @@ def test_mix_meets_its_targets(spark):
     assert mix_to_targets(frame.limit(0), F.col("n"), {"lang": {"de": 0.5}}, ["doc_id"]).count() == 0
 
 
+def test_most_documents_stay_where_targets_follow_the_corpus(spark):
+    text = "word " * 120
+    rows = [(i, "en" if i % 10 else "de", f"src{i % 20}" if i % 200 else None, text) for i in range(4000)]
+    mixed = mix(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).cache()
+    assert mixed.count() > 2400
+    assert len({r.source for r in mixed.select("source").distinct().collect()}) == 21
+    share = mixed.where("lang = 'de'").count() / mixed.count()
+    assert 0.1 < share < 0.14
+
+
+def test_a_mix_keeps_the_least_share_asked_for(spark):
+    rows = [(i, "rare" if i % 50 == 0 else "common") for i in range(10000)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string")
+    mixed = mix_to_targets(frame, F.lit(1), {"source": {"rare": 0.5}}, ["doc_id"], least_kept=0.7)
+    assert mixed.count() == pytest.approx(7000, rel=0.03)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 8))

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,33 +65,32 @@ def direct_identifiers(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
-def revealing_terms(documents: DataFrame, text_column: str = "text", reach: int = 6, contexts: int = 3, disclosure: float = 0.9) -> DataFrame:
+def revealing_terms(documents: DataFrame, text_column: str = "text", reach: int = 6, least_texts: int = 3, disclosure: float = 0.9) -> DataFrame:
     """Terms that reveal an identifier: term, kind, n_together, n_texts, information.
 
     An identifier e is protected by its information, -log2 p(e). A term t that occurs beside e tells
     log2(p(t, e) / (p(t) p(e))) of it. The term is revealing when it tells at least the given share of
-    that information. Probabilities are shares of the texts of the whole corpus. Terms count as beside an
-    identifier within reach words, and only after that many different contexts, most of which are not
-    copies of each other; so a repeated text is no evidence. Terms are lower-case words of three
-    characters or more, without digits and without a stop at the end.
+    that information. Probabilities are shares of the distinct texts of the whole corpus, so copies of a
+    text count once, both for and against a term. Terms count as beside an identifier within reach words,
+    and only after least_texts different texts. Terms are lower-case words of three characters or more,
+    without digits and without a stop at the end.
     """
 
     def beside(batches):
         for batch in batches:
-            rows = [row for text in batch[0].to_pylist() if text for row in _surroundings(text, reach)]
+            rows = [(*row, digest) for text, digest in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True) if text for row in _surroundings(text, reach)]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 3 else pa.string()) for i, c in enumerate(columns)], names=["term", "kind", "entity", "context"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 3 else pa.string()) for i, c in enumerate(columns)], names=["term", "kind", "entity", "digest"])
 
-    texts = documents.select(F.col(text_column).cast("string").alias("text"))
-    near = texts.mapInArrow(beside, "term string, kind string, entity string, context long")
+    digest = F.xxhash64(F.col(text_column).cast("string")).alias("digest")
+    near = documents.select(F.col(text_column).cast("string").alias("text"), digest).mapInArrow(beside, "term string, kind string, entity string, digest long")
     entity = F.sha2("entity", 256).alias("entity")  # identifiers themselves are not written anywhere
-    pairs = near.select("term", "kind", entity, "context").groupBy("term", "kind", "entity", "context").count()
-    pairs = pairs.groupBy("term", "kind", "entity").agg(F.count("*").alias("n_contexts"), F.sum("count").alias("n_together"))
-    pairs = pairs.where((F.col("n_contexts") >= contexts) & (2 * F.col("n_contexts") >= F.col("n_together"))).checkpoint()
+    pairs = near.select("term", "kind", entity, "digest").distinct()
+    pairs = pairs.groupBy("term", "kind", "entity").agg(F.count("*").alias("n_together")).where(F.col("n_together") >= least_texts).checkpoint()
 
-    counted = texts_with_terms(documents.withColumn("_one", F.lit(1)), pairs.select("term").distinct(), "_one", text_column)
-    counted = counted.groupBy("term").agg(F.count("*").alias("n_texts"))
-    total = documents.count()
+    counted = texts_with_terms(documents.select(text_column, digest), pairs.select("term").distinct(), "digest", text_column)
+    counted = counted.distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
+    total = documents.select(digest).distinct().count()
     told = F.log2(F.col("n_together") / F.col("n_texts"))  # log p(t,e)/(p(t)p(e)) = log p(e|t) - log p(e)
     hidden = F.log2(F.lit(float(max(total, 2)))) - F.log2("n_together")
     scored = pairs.join(counted, "term").withColumn("information", (told + hidden) / hidden)
@@ -100,17 +98,15 @@ def revealing_terms(documents: DataFrame, text_column: str = "text", reach: int
     return scored.where((hidden > 0) & (F.col("information") >= disclosure)).groupBy("term").agg(best.alias("best")).select("term", "best.*")
 
 
-def _surroundings(text: str, reach: int) -> Iterator[tuple[str, str, str, int]]:
-    """Terms beside each identifier of a text, with a digest of the context that copies mostly share."""
-    spans = direct_identifiers(text)
-    for start, kind, end in spans:
+def _surroundings(text: str, reach: int) -> set[tuple[str, str, str]]:
+    """Terms beside the identifiers of a text, each with the kind and the identifier."""
+    found = set()
+    for start, kind, end in direct_identifiers(text):
         left = _WORD.findall(text[max(0, start - 40 * reach) : start])[-reach:]
         right = _WORD.findall(text[end : end + 40 * reach])[:reach]
         terms = {t for t in (_folded(w) for w in left + right) if len(t) >= 3 and not _DIGIT.search(t)}
-        ranked = sorted((xxhash.xxh3_64_intdigest(t) >> 1, t) for t in terms)
-        for term in terms:
-            others = [h for h, t in ranked if t != term]
-            yield term, kind, text[start:end].lower(), others[0] if others else 0
+        found |= {(term, kind, text[start:end].lower()) for term in terms}
+    return found
 
 
 def texts_with_terms(documents: DataFrame, terms: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -126,6 +126,19 @@ def test_personal_data_and_terms_that_reveal_it(spark):
     assert all(not found[i].personal_spans for i in range(12, 200))
 
 
+def test_a_signature_reveals_its_address_and_copies_count_once(spark):
+    # Made up for the test: letters with one signature, one of them sent many times, and a name without an address.
+    rng = random.Random(4)
+    noise = lambda n: " ".join("".join(rng.choices("bcdfgklmnprst", k=6)) for _ in range(n))
+    letters = [f"{noise(20)} Yours Esmeralda of Notredame Bells Ltd esme@bells.example.com" for _ in range(30)]
+    texts = letters + [letters[0]] * 300 + [noise(12) for _ in range(400)] + [f"{noise(9)} Esmeralda {noise(9)}"]
+    copied = f"{noise(8)} Frollo frollo@notre.example.com"
+    texts += [copied] * 50
+    found = remove_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert all("Esmeralda" not in r.text and "Notredame" not in r.text for r in found)
+    assert "Frollo" in found[-1].text
+
+
 def test_urls(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = {"http://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://b.net/": ("b.net", "/", "net/", "block"), "http://b.net": ("b.net", "", None, "allow"), "x://planet/": ("planet", "/", None, "allow"), None: ("", "", None, "allow"), "b.net/": ("", "", None, "allow")}

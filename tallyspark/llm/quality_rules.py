@@ -37,7 +37,7 @@ RULES = (
 POLICIES = {
     "base": ("few_words", "repeated_words"),
     "v1": tuple(rule.name for rule in RULES),
-    "corpus": ("repeated_words", "many_words", "short_words", "long_words", "symbols", "repeated_lines"),
+    "corpus": ("repeated_words", "short_words", "long_words", "symbols", "repeated_lines"),
 }
 
 

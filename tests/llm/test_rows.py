@@ -67,6 +67,11 @@ def test_ledger_measures_and_ablations(spark):
     assert effects["repeated_words"].n_kept_without == 1
 
 
+def test_no_text_leaves_the_corpus_for_its_length(spark):
+    failed = [(quality.bits((name,)),) for name in ("few_words", "many_words")]
+    assert spark.createDataFrame(failed, "failed_rules long").where(quality.passes("corpus")).count() == 2
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "en" if i % 4 else "de", "big" if i % 3 else None, 10) for i in range(12000)]
     frame = spark.createDataFrame(rows, "doc_id long, lang string, source string, n long")

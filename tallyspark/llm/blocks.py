@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
+#: Blocks from this number on hold the rows without an id.
+_WITHOUT_ID = 1 << 30
 _MAX_EDGES = 256
 _MESSAGE = "part int, block int, topic int, payload binary"
 
@@ -37,13 +39,14 @@ class Blocks:
 
 
 def in_blocks(documents: DataFrame, id_column: str, text_column: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents out by ranges of their id; rows without an id come last."""
+    """Deal documents out by ranges of their id; rows without an id come last, spread over blocks of their own."""
     key = F.col(id_column).cast("long")
     share = [i / _MAX_EDGES for i in range(1, _MAX_EDGES)]
-    size, low, high, cuts = documents.agg(
-        F.sum(F.octet_length(text_column)), F.min(key), F.max(key), F.percentile_approx(key, share, 10_000)
+    length = F.octet_length(text_column)
+    size, loose, low, high, cuts = documents.agg(
+        F.sum(F.when(key.isNotNull(), length)), F.sum(F.when(key.isNull(), length)), F.min(key), F.max(key), F.percentile_approx(key, share, 10_000)
     ).first()
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
+    blocks, last = (max(1, math.ceil((n or 0) / block_bytes)) for n in (size, loose))
     coarse = min(blocks, _MAX_EDGES)
     cuts = cuts or [0] * len(share)
     edges = [low or 0, *(cuts[round(i * _MAX_EDGES / coarse) - 1] for i in range(1, coarse)), (high or 0) + 1]
@@ -60,12 +63,15 @@ def in_blocks(documents: DataFrame, id_column: str, text_column: str, block_byte
         block = segment * fine + F.least(F.greatest(within, F.lit(0)), F.lit(fine - 1))
     else:
         block = segment
+    without = F.lit(_WITHOUT_ID)
+    if last > 1:  # by their place in the input, so that equal rows are spread as well
+        without += F.pmod(F.monotonically_increasing_id(), F.lit(last))
     rows = documents.select(
-        F.coalesce(block, F.lit((coarse + 1) * fine)).cast("int").alias("block"),
+        F.when(key.isNull(), without).otherwise(block).cast("int").alias("block"),
         key.alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
     )
-    return Blocks(rows, max(1, blocks // 2))
+    return Blocks(rows, max(1, (blocks + (last if loose else 0)) // 2))
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -120,7 +126,7 @@ def messages(parts: list[int], blocks: list[int], topic: int, payloads: list[byt
 
 def shared_elsewhere(asked: pa.Table) -> pa.Table:
     """Answer the questions on one topic to one part: a bit per value that is set where another block has it too,
-    followed by a bit per value that is set where an earlier block has it."""
+    followed by a bit per value that is set where an earlier block has it. Blocks without ids are equally late."""
     order = np.argsort(asked["block"].to_numpy(), kind="stable")
     blocks = asked["block"].to_numpy()[order]
     payloads = asked["payload"].to_pylist()
@@ -132,7 +138,9 @@ def shared_elsewhere(asked: pa.Table) -> pa.Table:
     later = np.insert(same[:-1], 0, False)
     both = np.zeros((2, len(values)), dtype=bool)
     both[0, by_value] = same | later
-    both[1, by_value] = later
+    rank = np.minimum(np.repeat(blocks, [len(x) for x in lists]), _WITHOUT_ID)[by_value]
+    first = np.maximum.accumulate(np.where(later, 0, np.arange(len(values))))
+    both[1, by_value] = rank > rank[first]
     ends = np.cumsum([len(x) for x in lists])
     replies = [np.packbits(both[:, e - len(x) : e]).tobytes() for x, e in zip(lists, ends, strict=True)]
     return messages(asked["part"].to_numpy()[order], blocks, asked["topic"][0].as_py(), replies)

@@ -115,6 +115,26 @@ def test_near_copies_that_share_one_rare_shingle_and_a_crowded_template(spark, m
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: {20: 10, 40: 30}.get(i, i) for i in range(60)}
 
 
+def test_an_equal_text_without_an_id_hides_no_near_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (5, " ".join(words)), (6, " ".join([*words, "more"]))]
+    found = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {None: None, 5: 5, 6: 5}
+
+
+def test_rows_without_an_id_come_last_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tallyspark.llm.blocks.in_blocks", partial(in_blocks, block_bytes=2000))
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.random()) for _ in range(20)) for _ in range(40)]
+    rows = [(None, t) for t in texts] * 2 + [(i, t) for i, t in enumerate(texts[:30])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = in_blocks(frame, "doc_id", "text", 2000).rows.groupBy("block").agg({"doc_id": "count", "*": "count"}).collect()
+    assert sum(r["count(doc_id)"] == 0 for r in blocks) > 10
+    assert max(r.block for r in blocks if r["count(doc_id)"]) < min(r.block for r in blocks if not r["count(doc_id)"])
+    found = remove_repeated_strings(frame).collect()
+    assert Counter((r.doc_id is None, len(r.kept) == r.n_bytes) for r in found) == {(False, True): 30, (True, False): 60, (True, True): 20}
+
+
 def test_scores(documents, texts):
     tokens = [(i, [*words_of(lowered(t)), None]) for i, t in texts]
     held = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 7 == 2

@@ -25,10 +25,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies (five words, 0.8 or more)."""
+    """Keep one row of every group of near copies (five words, 0.8 or more), that with the smallest id.
+
+    Rows are told apart by their place in the files, so ids may repeat or be missing. Texts without words stay.
+    """
     ship_package(spark)
-    others = near_duplicate_texts(docs.select("doc_id", "text")).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    placed = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    groups = near_duplicate_texts(placed.select("_row", "text"), "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(placed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return placed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm import quality_rules as quality
 from tallyspark.llm.embedding_dedup import near_duplicate_vectors
 from tallyspark.llm.language_model import score_texts
+from tallyspark.llm.license_scan import find_licenses
+from tallyspark.llm.license_templates import NAMES, NOTICES
 from tallyspark.llm.mixing import mix_to_targets
 from tallyspark.llm.packing import pack
 from tallyspark.llm.passage_dedup import remove_repeated_passages
@@ -123,3 +125,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 35 words that occur anywhere else."""
     found = remove_repeated_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes, and the share of its words that do so."""
+    found = find_licenses(_table(spark, folder, "documents"), [*NAMES, *NOTICES])
+    named = F.filter("matches", lambda m: m.template < len(NAMES))
+    starts = F.transform(named, lambda m: m.start)
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m.label))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_licensed_words") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )

@@ -17,6 +17,7 @@ from tallyspark.functions import canonical_label, normalized_name, parse_timesta
 from tallyspark.functions.text import sql_name, strip_sql, title_case_sql
 from tallyspark.operators.common import (broadcast_if_bounded, key_condition,
                                          materialize_if_bounded, prefixed)
+from tallyspark.operators.medians import exact_medians
 
 
 def impute_lookup(df: DataFrame, products: DataFrame, *, scope: Sequence[str] = (),
@@ -44,19 +45,13 @@ def group_medians(df: DataFrame, *, group: str = "category", scope: Sequence[str
                   price: str = "price", relative_error: float | None = None) -> DataFrame:
     """Median of the known prices per (scope, group); a null group is a group of its own.
 
-    Exact by default: prices are first counted per distinct value (so a hot group is spread
-    over many tasks and collapsed map-side), then the interpolated median is taken over the
-    (value, count) pairs. With ``relative_error`` an approximate quantile sketch is used, whose
-    memory does not grow with the number of distinct prices.
+    Exact by default, also for groups with very many different prices. With ``relative_error`` an
+    approximate quantile sketch is used, which takes one pass instead of two.
     """
-    keys = [*scope, group]
-    known = df.where(F.col(price).isNotNull())
     if relative_error is None:
-        counts = known.groupBy(*keys, price).agg(F.count(F.lit(1)).alias("_n"))
-        med = F.percentile(F.col(price), F.lit(0.5), F.col("_n"))
-        return counts.groupBy(*keys).agg(med.alias("_median"))
+        return exact_medians(df, [*scope, group], price)
     accuracy = max(1, int(round(1.0 / relative_error)))
-    return known.groupBy(*keys).agg(
+    return df.where(F.col(price).isNotNull()).groupBy(*scope, group).agg(
         F.percentile_approx(F.col(price), F.lit(0.5), F.lit(accuracy)).alias("_median"))
 
 
@@ -92,6 +87,19 @@ def impute_group_median(df: DataFrame, *, group: str = "category", scope: Sequen
     return out.drop("_median", *["_m_" + k for k in keys])
 
 
+def impute_overall_median(df: DataFrame, known: DataFrame, price: str = "price") -> DataFrame:
+    """Fill prices still null with the median price of all rows of ``known`` that have one.
+
+    Filled rows get ``price_source`` 'overall'. Prices stay null only if no price is known at all.
+    """
+    overall = exact_medians(known, [], price).select("_median").scalar()
+    fill = F.col(price).isNull() & overall.isNotNull()
+    return df.withColumns({
+        "price_source": F.when(fill, F.lit("overall")).otherwise(F.col("price_source")),
+        price: F.coalesce(F.col(price), overall),
+    })
+
+
 def filter_positive(df: DataFrame, column: str = "quantity") -> DataFrame:
     """Keep rows whose ``column`` is a positive number; null, zero and negative rows go."""
     return df.where(F.col(column) > 0)

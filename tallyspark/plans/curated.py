@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
 from tallyspark.operators.cleaning import (dedup_keep_first, filter_positive, impute_group_median,
-                                           impute_lookup, mask_pii, standardize)
+                                           impute_lookup, impute_overall_median, mask_pii,
+                                           standardize)
 from tallyspark.operators.common import ensure_parallelism
 from tallyspark.operators.enrich import business_measures, enrich_dimension, preferred_name
 from tallyspark.schemas import CLEAN_COLUMNS, CURATED_SCHEMA
@@ -36,12 +37,12 @@ class SalesPlan:
     scope: tuple = ()
 
 
-def conform_curated(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Select the curated columns in export order with their declared types."""
+def conform_curated(df: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Select the curated columns in export order with their declared types, then ``carry`` as they are."""
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = [F.col(f.name) if have.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in CURATED_SCHEMA.fields]
-    return df.select(*scope, *cols)
+    return df.select(*scope, *cols, *carry)
 
 
 def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str, *,
@@ -49,12 +50,15 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
                      union: DataFrame | None = None, relative_error: float | None = None,
                      broadcast_rows: int | None = DEFAULT_CONFIG.broadcast_max_rows,
                      medians: DataFrame | None = None, keep_raw_category: bool = False,
-                     products_rows: int | None = None, median_groups: int | None = None) -> SalesPlan:
+                     products_rows: int | None = None, median_groups: int | None = None,
+                     carry: Sequence[str] = (), price_every_sale: bool = False) -> SalesPlan:
     """Build every stage of the sales plan from the feeds (in feed order) and the master.
 
     ``union`` replaces the feeds when the combined rows are already at hand; ``medians``
     replaces the median step's own aggregation (for incremental runs whose medians cover more
-    rows than the plan reads).
+    rows than the plan reads). ``carry`` names further feed columns that reach the curated table
+    unchanged. With ``price_every_sale``, prices still missing after the category medians take the
+    median of all known prices.
     """
     scope = tuple(scope)
     # Personal data is masked before the first shuffle, so no shuffle file or checkpoint holds it.
@@ -77,11 +81,14 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
         if median_groups <= broadcast_rows:
             from tallyspark.operators.cleaning import group_medians
             medians = F.broadcast(group_medians(priced, scope=scope, relative_error=relative_error))
+    looked_up = priced
     priced = impute_group_median(priced, scope=scope, relative_error=relative_error,
                                  broadcast_rows=None if medians is not None and median_groups is not None
                                  else broadcast_rows, medians=medians)
+    if price_every_sale:
+        priced = impute_overall_median(priced, looked_up)
     valid = filter_positive(priced)
-    extra = ["price_source"]
+    extra = ["price_source", *carry]
     if keep_raw_category:
         valid = valid.withColumn("_raw_category", F.col("category"))
         extra.append("_raw_category")
@@ -90,6 +97,6 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     cleaned = kept.select(*scope, *CLEAN_COLUMNS, *extra)
     enriched = business_measures(preferred_name(
         enrich_dimension(cleaned, products, scope=scope, broadcast_rows=dim_rows)), config)
-    curated = conform_curated(enriched, scope)
+    curated = conform_curated(enriched, scope, carry)
     return SalesPlan(union=union, priced=priced, cleaned=cleaned, enriched=enriched,
                      curated=curated, scope=scope)

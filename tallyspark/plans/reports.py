@@ -19,6 +19,7 @@ from tallyspark.functions import strip, title_case
 from tallyspark.operators import kpis
 from tallyspark.operators.cleaning import (dedup_exact, filter_positive, first_per_group,
                                            impute_group_median, impute_lookup)
+from tallyspark.operators.identities import CONTACT_KEYS, customer_identities, with_contact_keys
 from tallyspark.operators.quality import (column_profile, duplicate_row_count, null_keys,
                                           null_ratio_gate, orphan_products, quality_funnel,
                                           quality_warnings, repeated_keys, unmatched_keys)
@@ -360,6 +361,20 @@ def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.sales_cube(_curated(spark, base_dir), CFG)
 
 
+def customer_identities_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per person behind the customer ids, guest sales and contact data of the curated sales.
+
+    Contact data is turned into keyed digests before the plan shuffles or stores a row.
+    """
+    inputs = load_sales_inputs(spark, base_dir)
+    checked = validate_sales_inputs(spark, inputs, CFG)
+    salt = session_salt(spark)
+    plan = build_sales_plan([with_contact_keys(feed, salt) for feed in inputs.feeds], inputs.products, salt, config=CFG,
+                            products_rows=checked["products"], median_groups=checked["category_groups"],
+                            carry=CONTACT_KEYS)
+    return customer_identities(plan.curated, CFG)
+
+
 # ---- quality ----------------------------------------------------------------------------------
 
 def _raw_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -35,6 +35,11 @@ def parse_timestamp_sql(x: str) -> str:
             f"WHEN {x} RLIKE {_MONTH_FIRST} THEN {make(part(3), part(1), part(2))} END AS TIMESTAMP_NTZ)")
 
 
+def day_before_month(c: str) -> Column:
+    """Rewrite slashed dates that put the month first, so that ``parse_timestamp`` reads them; other text stays."""
+    return F.regexp_replace(c, r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", "$2/$1/$3")
+
+
 def parse_timestamp(c) -> Column:
     """Parse text dates; text that fits no layout, impossible dates and nulls give null."""
     if isinstance(c, str):

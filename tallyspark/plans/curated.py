@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
+from tallyspark.functions.text import sql_name
 from tallyspark.operators.cleaning import (dedup_keep_first, filter_positive, impute_group_median,
                                            impute_lookup, impute_overall_median, mask_pii,
                                            standardize)
@@ -42,7 +43,7 @@ def conform_curated(df: DataFrame, scope: Sequence[str] = (), carry: Sequence[st
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = [F.col(f.name) if have.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in CURATED_SCHEMA.fields]
-    return df.select(*scope, *cols, *carry)
+    return df.select(*scope, *cols, *[F.col(sql_name(c)) for c in carry])
 
 
 def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str, *,
@@ -88,7 +89,7 @@ def build_sales_plan(feeds: Sequence[DataFrame], products: DataFrame, salt: str,
     if price_every_sale:
         priced = impute_overall_median(priced, looked_up)
     valid = filter_positive(priced)
-    extra = ["price_source", *carry]
+    extra = ["price_source", *[F.col(sql_name(c)) for c in carry]]
     if keep_raw_category:
         valid = valid.withColumn("_raw_category", F.col("category"))
         extra.append("_raw_category")

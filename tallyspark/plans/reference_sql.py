@@ -66,11 +66,25 @@ _FEED_COLS = ("transaction_id, customer_id, customer_name, product_id, product_n
               "city, category, payment_method, CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount, "
               "email, phone, payment_status")
 
-SALES_CTES = f"""
-WITH union_rows AS (
+_TWO_FEEDS = f"""
     SELECT {_FEED_COLS}, CAST(NULL AS VARCHAR) AS store_code, row_no, CAST(1 AS INTEGER) AS _src FROM retail_data1
     UNION ALL
     SELECT {_FEED_COLS}, store_code, row_no, CAST(2 AS INTEGER) AS _src FROM retail_data2
+"""
+# The web shop writes the month first; swapped, its dates read like those of the others.
+_THREE_FEEDS = f"""
+    SELECT *, CAST(NULL AS VARCHAR) AS device, CAST(NULL AS VARCHAR) AS coupon_code FROM ({_TWO_FEEDS})
+    UNION ALL
+    SELECT {_FEED_COLS.replace("transaction_date", "regexp_replace(transaction_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', '\\2/\\1/\\3')")},
+           NULL, row_no, 3, device, coupon_code FROM retail_data3
+"""
+
+
+def _sales_ctes(feeds: str, more: str = "", last_price: str = "NULL") -> str:
+    """The curated plan over the rows of ``feeds``; ``more`` names further columns, each after a comma."""
+    return f"""
+WITH union_rows AS (
+    {feeds}
 ),
 looked AS (
     SELECT u.*, COALESCE(u.price, p.price) AS price_lookup,
@@ -84,7 +98,7 @@ med_lists AS (
 med AS (SELECT category, (l[(n + 1) // 2] + l[n // 2 + 1]) / 2.0 AS median FROM med_lists),
 priced AS (
     SELECT k.* EXCLUDE (price, price_lookup, source_lookup),
-           COALESCE(k.price_lookup, m.median) AS price,
+           COALESCE(k.price_lookup, m.median, {last_price}) AS price,
            CASE WHEN k.price_lookup IS NULL AND m.median IS NOT NULL THEN 'median' ELSE k.source_lookup END AS price_source
     FROM looked k LEFT JOIN med m ON k.category IS NOT DISTINCT FROM m.category
 ),
@@ -99,7 +113,7 @@ cleaned AS (
            {_title(_strip('payment_method'))} AS payment_method, discount,
            {_title(_strip('payment_status'))} AS payment_status, store_code, row_no, _src,
            {_mask('customer_name')} AS customer_name_masked, {_mask('email')} AS email_masked,
-           {_mask('phone')} AS phone_masked
+           {_mask('phone')} AS phone_masked{more}
     FROM kept
 ),
 enriched AS (
@@ -108,7 +122,7 @@ enriched AS (
            c.payment_status, c.store_code, c.row_no, c._src, c.customer_name_masked, c.email_masked,
            c.phone_masked, p.product_name AS product_name_prod, p.category AS category_prod,
            COALESCE(p.product_name, c.product_name) AS product_name_standardized,
-           p.product_id IS NOT NULL AS _matched
+           p.product_id IS NOT NULL AS _matched{more}
     FROM cleaned c LEFT JOIN product_details p ON c.product_id = p.product_id
 ),
 measured AS (
@@ -133,12 +147,15 @@ curated_sales AS (
            category_trans, payment_method, discount, payment_status, store_code, row_no, _src,
            customer_name_masked, email_masked, phone_masked, product_name_prod, category_prod,
            product_name_standardized, revenue, cost_ratio, total_cost, profit, profit_margin_pct,
-           transaction_year, transaction_month, transaction_week, day_of_week, discount_rate
+           transaction_year, transaction_month, transaction_week, day_of_week, discount_rate{more}
     FROM curated_full
 )
 """
 
 
+SALES_CTES = _sales_ctes(_TWO_FEEDS)
+
+
 def _q(body: str) -> str:
     return SALES_CTES + body
 
@@ -322,3 +339,5 @@ KEY_UNIQUE_SQL = """
 SELECT 'product_details' AS source, product_id, count(*) AS occurrences
 FROM product_details WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
 """
+MULTI_FEED_SALES_SQL = _sales_ctes(
+    _THREE_FEEDS, ", device, coupon_code", "(SELECT median(price_lookup) FROM looked)") + "SELECT * FROM curated_sales"

@@ -26,8 +26,8 @@ from tallyspark.operators.quality import (column_profile, duplicate_row_count, n
 from tallyspark.plans.curated import SalesPlan, build_sales_plan
 from tallyspark.plans.validation import validate_sales_inputs
 from tallyspark.session import session_salt
-from tallyspark.sources.tables import (load_sales_inputs, read_feed, read_products, stored_columns,
-                                       table_path, union_sources)
+from tallyspark.sources.tables import (Feed, further_columns, load_feeds, load_sales_inputs, read_feed,
+                                       read_products, stored_columns, table_path, union_sources)
 
 CFG = DEFAULT_CONFIG
 log = logging.getLogger("tallyspark.reports")
@@ -230,6 +230,23 @@ def curated_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_plan(spark, base_dir).curated
 
 
+# The stores' two feeds and the web shop, which writes 1/31/2024 for the last of January.
+ALL_FEEDS = (Feed("retail_data1"), Feed("retail_data2"), Feed("retail_data3", month_first=True))
+
+
+def multi_feed_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curated table over the feeds of stores and web shop, with the further columns of each feed.
+
+    Sales without a price in their category take the median of all prices.
+    """
+    inputs = load_feeds(spark, base_dir, ALL_FEEDS)
+    checked = validate_sales_inputs(spark, inputs, CFG)
+    carry = dict.fromkeys(c for feed in inputs.feeds for c in further_columns(feed.columns))
+    return build_sales_plan(inputs.feeds, inputs.products, session_salt(spark), config=CFG,
+                            products_rows=checked["products"], median_groups=checked["category_groups"],
+                            carry=tuple(carry), price_every_sale=True).curated
+
+
 # ---- KPIs and dashboard tables --------------------------------------------------------------
 
 def _curated(spark: SparkSession, base_dir: str) -> DataFrame:

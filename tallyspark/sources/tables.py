@@ -7,14 +7,17 @@ because the job treats NaN as a missing value while Spark orders NaN above every
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.schemas import FEED_SCHEMA, PRODUCT_SCHEMA, UNION_COLUMNS, WORKBOOK_FILES_SCHEMA
+from tallyspark.functions.dates import day_before_month
+from tallyspark.functions.text import sql_name
+from tallyspark.schemas import (CURATED_COLUMNS, FEED_SCHEMA, PRODUCT_SCHEMA, UNION_COLUMNS,
+                                WORKBOOK_FILES_SCHEMA)
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,12 +29,12 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path).columns
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating-point column."""
+def nan_to_null(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace NaN by NULL in every floating-point column but those in ``keep``."""
     fixes = {
         f.name: F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType))
         for f in df.schema.fields
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and f.name not in keep
     }
     return df.withColumns(fixes) if fixes else df
 
@@ -51,6 +54,12 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WORKBOOK_FILES_SCHEMA).parquet(path)
 
 
+def further_columns(columns: Sequence[str]) -> list[str]:
+    """Columns that the job knows nothing about and passes through."""
+    known = {*FEED_SCHEMA.names, *CURATED_COLUMNS, "price_source"}
+    return [c for c in columns if c not in known]
+
+
 def union_sources(feeds: Sequence[DataFrame], first_src: int = 1) -> DataFrame:
     """UNION ALL of the feeds by column name, each row tagged with its feed number ``_src``.
 
@@ -59,7 +68,7 @@ def union_sources(feeds: Sequence[DataFrame], first_src: int = 1) -> DataFrame:
     """
     tagged = []
     for i, feed in enumerate(feeds):
-        tagged.append(nan_to_null(feed).withColumn("_src", F.lit(first_src + i).cast("int")))
+        tagged.append(nan_to_null(feed, keep=further_columns(feed.columns)).withColumn("_src", F.lit(first_src + i).cast("int")))
     out = tagged[0]
     for t in tagged[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
@@ -67,7 +76,7 @@ def union_sources(feeds: Sequence[DataFrame], first_src: int = 1) -> DataFrame:
     absent = {c: F.lit(None).cast(types[c]) for c in UNION_COLUMNS if c not in out.columns and c in types}
     out = out.withColumns(absent) if absent else out
     front = [c for c in UNION_COLUMNS if c in out.columns]
-    return out.select(*front, *[c for c in out.columns if c not in front])
+    return out.select(*front, *[F.col(sql_name(c)) for c in out.columns if c not in front])
 
 
 @dataclass(frozen=True)
@@ -90,3 +99,26 @@ def load_sales_inputs(spark: SparkSession, base_dir: str,
     ppath = table_path(base_dir, products_name)
     return SalesInputs(feeds=feeds, products=read_products(spark, ppath),
                        feed_names=tuple(feed_names), feed_paths=paths, products_path=ppath)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A transaction feed by table name. ``month_first``: its slashed dates read 1/31/2024."""
+
+    name: str
+    month_first: bool = False
+
+
+def load_feeds(spark: SparkSession, base_dir: str, feeds: Sequence[Feed], products_name: str = "product_details") -> SalesInputs:
+    """Read any number of feeds with all their columns, and the product master.
+
+    Columns beyond the declared ones keep their stored types. Dates come back in the common layout.
+    """
+    inputs = load_sales_inputs(spark, base_dir, [f.name for f in feeds], products_name)
+    read = []
+    for feed, path in zip(feeds, inputs.feed_paths):
+        stored = spark.read.parquet(path).schema
+        schema = T.StructType([*FEED_SCHEMA.fields, *(stored[c] for c in further_columns(stored.names))])
+        rows = spark.read.schema(schema).parquet(path)
+        read.append(rows.withColumn("transaction_date", day_before_month("transaction_date")) if feed.month_first else rows)
+    return replace(inputs, feeds=tuple(read))

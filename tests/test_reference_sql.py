@@ -33,6 +33,7 @@ PAIRS = [
     (R.unmatched_keys_report, S.UNMATCHED_KEYS_SQL),
     (R.orphan_products_report, S.ORPHAN_PRODUCTS_SQL),
     (R.curated_sales_report, S.CURATED_SALES_SQL),
+    (R.multi_feed_sales_report, S.MULTI_FEED_SALES_SQL),
     (R.total_revenue, S.TOTAL_REVENUE_SQL),
     (R.total_transactions, S.TOTAL_TRANSACTIONS_SQL),
     (R.total_quantity, S.TOTAL_QUANTITY_SQL),
@@ -84,7 +85,7 @@ def folder(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ("retail_data1", "retail_data2", "product_details"):
+    for t in ("retail_data1", "retail_data2", "retail_data3", "product_details"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 

@@ -341,3 +341,24 @@ FROM product_details WHERE product_id IS NOT NULL GROUP BY product_id HAVING cou
 """
 MULTI_FEED_SALES_SQL = _sales_ctes(
     _THREE_FEEDS, ", device, coupon_code", "(SELECT median(price_lookup) FROM looked)") + "SELECT * FROM curated_sales"
+
+
+def _quality_of_feed(src: int, *columns: str) -> str:
+    """Daily quality of one feed; ``columns`` are those it has besides the common ones."""
+    names = ["transaction_id", "customer_id", "customer_name", "product_id", "product_name", "price", "quantity",
+             "transaction_date", "city", "category", "payment_method", "discount", "email", "phone", "payment_status", *columns]
+    nulls = ", ".join(f"count(*) FILTER ({c} IS NULL" + (f" OR isnan({c}))" if c in ("price", "discount") else ")") for c in names)
+    return f"""
+    SELECT CAST({src} AS INTEGER) AS _src, CAST(arrived_at AS DATE) AS arrival_date, count(*) AS row_count,
+           count(*) FILTER (price IS NULL OR isnan(price)) AS missing_prices,
+           count(*) FILTER (quantity IS NULL OR quantity <= 0) AS invalid_quantities,
+           count(*) FILTER (parsed IS NULL) AS unparsed_dates, count(*) FILTER (place > 1) AS repeated_ids,
+           100.0 * greatest({nulls}) / count(*) AS max_null_pct
+    FROM (SELECT f.*, a.arrived_at, {_date('transaction_date')} AS parsed,
+                 row_number() OVER (PARTITION BY transaction_id ORDER BY a.arrived_at NULLS LAST, f.row_no) AS place
+          FROM retail_data{src} f LEFT JOIN retail_arrivals{src} a ON f.row_no = a.row_no)
+    GROUP BY ALL"""
+
+
+QUALITY_MONITORING_SQL = (f"SELECT *, max_null_pct > 25 AS alert FROM ({_quality_of_feed(1)} UNION ALL "
+                          f"{_quality_of_feed(2, 'store_code')})")

@@ -618,6 +618,22 @@ def incremental_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return loader.current()
 
 
+def quality_monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream both feeds through the quality monitor; return the quality of every day of arrival."""
+    from tallyspark.schemas import FEED_SCHEMA
+    from tallyspark.session import output_dir
+    from tallyspark.streaming.incremental import feed_stream
+    from tallyspark.streaming.monitoring import QualityMonitor, checked_rows
+    monitor, streams = QualityMonitor(spark, output_dir(spark, "quality"), CFG), []
+    for src in (1, 2):
+        name = f"retail_data{src}"
+        arrivals = spark.read.parquet(table_path(base_dir, f"retail_arrivals{src}"))
+        rows = feed_stream(spark, base_dir, f"{name}.parquet", src, FEED_SCHEMA).drop("_src").join(arrivals, "row_no", "left")
+        streams.append(checked_rows(rows, src, stored_columns(spark, table_path(base_dir, name))))
+    monitor.run(streams[0].union(streams[1]))
+    return monitor.report()
+
+
 def workbook_stream_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the uploaded workbooks as a stream; return one audit row per processed workbook."""
     from tallyspark.session import output_dir

@@ -59,6 +59,7 @@ PAIRS = [
     (R.sales_cube, S.SALES_CUBE_SQL),
     (R.null_ratio_gate_report, S.NULL_RATIO_GATE_SQL),
     (R.quality_funnel_report, S.QUALITY_FUNNEL_SQL),
+    (R.quality_monitoring_report, S.QUALITY_MONITORING_SQL),
     (R.customer_rfm, S.CUSTOMER_RFM_SQL),
     (R.key_unique_table, S.KEY_UNIQUE_SQL),
 ]
@@ -85,7 +86,7 @@ def folder(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ("retail_data1", "retail_data2", "retail_data3", "product_details"):
+    for t in ("retail_data1", "retail_data2", "retail_data3", "retail_arrivals1", "retail_arrivals2", "product_details"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 

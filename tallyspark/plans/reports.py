@@ -563,14 +563,18 @@ def workbook_batch_curated_report(spark: SparkSession, base_dir: str) -> DataFra
 # ---- job, audit and sinks ---------------------------------------------------------------------
 
 def run_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole sales job into a fresh output folder and return its audit record.
+    """Run the whole sales job, replacing the outputs of the last run, and return its audit record.
 
     On failure the FAILED record (with the error) is returned instead of raising.
     """
+    return _job_audit(spark, base_dir, "sales-run")
+
+
+def _job_audit(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     from tallyspark.plans.job import run_sales_job
-    from tallyspark.session import output_dir
+    from tallyspark.session import export_dir
     from tallyspark.sources.sinks import read_audit_json
-    out = output_dir(spark, "sales-run")
+    out = export_dir(spark, folder)
     try:
         run_sales_job(spark, base_dir, out, session_salt(spark), CFG)
     except Exception:
@@ -579,24 +583,24 @@ def run_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The audit JSON document of a job run, read back (absent keys as null)."""
-    return run_audit_report(spark, base_dir)
+    """The audit JSON document of a job run, which replaces the last one, read back (absent keys as null)."""
+    return _job_audit(spark, base_dir, "audited-run")
 
 
 def csv_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the curated table as CSV into a fresh folder and read it back with its types."""
-    from tallyspark.session import output_dir
+    """Export the curated table as CSV in place of the last export and read it back with its types."""
+    from tallyspark.session import export_dir
     from tallyspark.sources.sinks import read_csv, write_csv
-    out = output_dir(spark, "curated-csv")
+    out = export_dir(spark, "curated-csv")
     write_csv(_curated(spark, base_dir), out)
     return read_csv(spark, out)
 
 
 def kpi_json_sink_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the KPI document into a fresh folder and read it back as (kpi, label, value, rank)."""
-    from tallyspark.session import output_dir
+    """Write the KPI document in place of the last export and read it back as (kpi, label, value, rank)."""
+    from tallyspark.session import export_dir
     from tallyspark.sources.sinks import read_kpi_json, write_kpi_json
-    out = output_dir(spark, "kpis")
+    out = export_dir(spark, "kpis")
     write_kpi_json(kpis.kpi_summary(_curated(spark, base_dir), CFG, unique_ids=True), out)
     return read_kpi_json(spark, out)
 

@@ -54,13 +54,18 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for one run of a report that writes files.
+def export_dir(spark: SparkSession, name: str) -> str:
+    """The folder of an export that each run replaces.
 
     Under ``tallyspark.output.dir`` when set, else under the shared checkpoint folder.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/{name}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a report that keeps state or intermediate tables."""
+    return f"{export_dir(spark, name)}-{uuid.uuid4().hex[:12]}"
 
 
 def session_salt(spark: SparkSession) -> str:

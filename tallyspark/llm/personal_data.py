@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.blocks import chunks
 from tallyspark.llm.words import Words, column_words, part_of
+from tallyspark.operators.common import broadcast_if_bounded
 from tallyspark.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -25,7 +27,14 @@ _DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _STOPS = (".", ",", ";", ":", "!", "?")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_FILTER_PLACES = 1 << 20
+_BLANKS = " \t\n\x0b\x0c\r"
+_REST = re.compile(r"[^\x20\x09-\x0D]*")
+#: Stands for "any term" among the terms beside an identifier; no word is empty.
+_ANY = ""
+#: A bit table of 32 MB at most; with more terms it only lets more other words through.
+_MOST_PLACE_BITS = 28
+#: So many texts with terms are sent to every task; more are joined by a shuffle.
+_FEW_TEXTS = 200_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,64 +94,87 @@ def revealing_terms(documents: DataFrame, text_column: str = "text", reach: int
     digest = F.xxhash64(F.col(text_column).cast("string")).alias("digest")
     near = documents.select(F.col(text_column).cast("string").alias("text"), digest).mapInArrow(beside, "term string, kind string, entity string, digest long")
     entity = F.sha2("entity", 256).alias("entity")  # identifiers themselves are not written anywhere
-    pairs = near.select("term", "kind", entity, "digest").distinct()
-    pairs = pairs.groupBy("term", "kind", "entity").agg(F.count("*").alias("n_together")).where(F.col("n_together") >= least_texts).checkpoint()
-
-    counted = texts_with_terms(documents.select(text_column, digest), pairs.select("term").distinct(), "digest", text_column)
-    counted = counted.distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
-    total = documents.select(digest).distinct().count()
-    told = F.log2(F.col("n_together") / F.col("n_texts"))  # log p(t,e)/(p(t)p(e)) = log p(e|t) - log p(e)
-    hidden = F.log2(F.lit(float(max(total, 2)))) - F.log2("n_together")
-    scored = pairs.join(counted, "term").withColumn("information", (told + hidden) / hidden)
+    near = near.select("term", "kind", entity, "digest").distinct().checkpoint()
+    counts = near.groupBy("term", "kind", "entity").agg(F.count("*").alias("n_together")).where(F.col("n_together") >= least_texts)
+    entities = counts.where(F.col("term") == _ANY).select("kind", "entity", F.col("n_together").alias("n_entity"))
+    total = float(max(documents.select(digest).distinct().count(), 2))
+    hidden = F.log2(F.lit(total)) - F.log2("n_entity")
+
+    def told(texts: str) -> Column:
+        return (F.log2("n_together") + F.log2(F.lit(total)) - F.log2(texts) - F.log2("n_entity")) / hidden
+
+    # Texts that have a term beside any identifier bound its number of texts from below. That rules out
+    # common words before all texts are searched.
+    anywhere = near.where(F.col("term") != _ANY).select("term", "digest").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    pairs = counts.where(F.col("term") != _ANY).join(entities, ["kind", "entity"]).where(hidden > 0).join(anywhere, "term")
+    pairs = pairs.where(told("n_near") >= disclosure).drop("n_near").checkpoint()
+    held = texts_with_terms(documents, pairs.select("term").distinct(), text_column)
+    scored = pairs.join(held.groupBy("term").agg(F.count("*").alias("n_texts")), "term").withColumn("information", told("n_texts"))
     best = F.max_by(F.struct("kind", "n_together", "n_texts", "information"), F.struct("information", "n_together", "kind"))
-    return scored.where((hidden > 0) & (F.col("information") >= disclosure)).groupBy("term").agg(best.alias("best")).select("term", "best.*")
+    return scored.where(F.col("information") >= disclosure).groupBy("term").agg(best.alias("best")).select("term", "best.*")
 
 
 def _surroundings(text: str, reach: int) -> set[tuple[str, str, str]]:
-    """Terms beside the identifiers of a text, each with the kind and the identifier."""
+    """Terms beside the identifiers of a text, each with the kind and the identifier; _ANY stands for the identifier alone."""
     found = set()
     for start, kind, end in direct_identifiers(text):
-        left = _WORD.findall(text[max(0, start - 40 * reach) : start])[-reach:]
-        right = _WORD.findall(text[end : end + 40 * reach])[:reach]
-        terms = {t for t in (_folded(w) for w in left + right) if len(t) >= 3 and not _DIGIT.search(t)}
-        found |= {(term, kind, text[start:end].lower()) for term in terms}
+        terms = {t for t in map(_folded, _words_around(text, start, end, reach)) if len(t) >= 3 and not _DIGIT.search(t)}
+        found |= {(term, kind, text[start:end].lower()) for term in (*terms, _ANY)}
     return found
 
 
-def texts_with_terms(documents: DataFrame, terms: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Which texts hold which terms: doc_id and term, once per row of documents.
+def _words_around(text: str, start: int, end: int, reach: int) -> list[str]:
+    """The nearest whole words on both sides; what is joined to the identifier itself is no word."""
+    after = islice(_WORD.finditer(text, _REST.match(text, end).end()), reach)
+    size = 16 * reach
+    while True:  # look further back until enough words are whole
+        begin = max(0, start - size)
+        before = [m[0] for m in _WORD.finditer(text, begin, start)]
+        if before and text[start - 1] not in _BLANKS:
+            before.pop()
+        if begin == 0 or len(before) > reach:
+            return before[-reach:] + [m[0] for m in after]
+        size *= 4
 
-    Texts are searched with a bit table of fixed size, so a few words that are no terms are among the
-    rows. Callers join with terms once they have counted, so that a common term is not one task.
+
+def texts_with_terms(documents: DataFrame, terms: DataFrame, text_column: str) -> DataFrame:
+    """Which distinct texts hold which terms, as digest of the text and term.
+
+    Texts are searched with a bit table sized to the terms, which lets through one other word in a
+    hundred; the join with the terms drops those.
     """
+    n_terms = terms.count()
+    places = 1 << min(max(n_terms * len(_STOPS) * 128, 1 << 12).bit_length(), _MOST_PLACE_BITS)
 
     def mark(batches):
         for batch in batches:
             spelt = pa.array([term + end for term in batch[0].to_pylist() for end in ("", *_STOPS)], pa.string())
-            yield pa.RecordBatch.from_pydict({"place": np.unique(_places(column_words(spelt)))})
-
-    marks = terms.select("term").mapInArrow(mark, "place long").distinct().collect()
-    table = np.zeros(_FILTER_PLACES, bool)
-    table[[r[0] for r in marks]] = True
+            yield pa.RecordBatch.from_pydict({"byte": (marked := np.unique(_places(column_words(spelt), places))) // 8, "bits": 1 << (marked % 8)})
 
     def search(batches):
+        table = np.frombuffer(bits.value, np.uint8)
         for batch in batches:
             for first, texts in chunks(batch[1]):
                 words = column_words(texts, lower=True)
-                hit = np.flatnonzero(table[_places(words)])
+                place = _places(words, places)
+                hit = np.flatnonzero(table[place >> 3] >> (place & 7).astype(np.uint8) & 1)
                 spans = zip(part_of(hit, words.offsets).tolist(), words.starts[hit].tolist(), words.ends[hit].tolist(), strict=True)
                 found = sorted({(first + i, _folded(words.data[s:e].tobytes().decode())) for i, s, e in spans})
                 rows = batch[0].take(pa.array([i for i, _ in found], pa.int64()))
-                yield pa.RecordBatch.from_arrays([rows, pa.array([t for _, t in found], pa.string())], names=["doc_id", "term"])
+                yield pa.RecordBatch.from_arrays([rows, pa.array([t for _, t in found], pa.string())], names=["digest", "term"])
 
-    source = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    if not marks:
-        source = source.limit(0)
-    return source.mapInArrow(search, "doc_id long, term string")
+    source = documents.select(F.xxhash64(F.col(text_column).cast("string")).alias("digest"), F.col(text_column).cast("string").alias("text"))
+    if not n_terms:
+        return source.limit(0).select("digest", F.col("text").alias("term"))
+    table = np.zeros(places // 8, np.uint8)
+    for row in terms.select("term").mapInArrow(mark, "byte long, bits long").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toLocalIterator():
+        table[row["byte"]] = row["bits"]
+    bits = documents.sparkSession.sparkContext.broadcast(table.tobytes())
+    return source.mapInArrow(search, "digest long, term string").distinct().join(terms, "term", "left_semi")
 
 
-def _places(words: Words) -> np.ndarray:
-    return (words.hashes % np.uint64(_FILTER_PLACES)).astype(np.int64)
+def _places(words: Words, places: int) -> np.ndarray:
+    return (words.hashes % np.uint64(places)).astype(np.int64)
 
 
 def _folded(word: str) -> str:
@@ -151,27 +183,27 @@ def _folded(word: str) -> str:
     return word[:-1] if word[-1:] in _STOPS else word
 
 
-def remove_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: float) -> DataFrame:
+def remove_personal_data(documents: DataFrame, text_column: str = "text", **limits: float) -> DataFrame:
     """Replace identifiers and revealing terms in every text, and say where they were.
 
     Identifiers become their kind in brackets, such as [email]. Terms that reveal one anywhere in the
     corpus (see revealing_terms, which takes limits) are generalised to [related to email] and so on.
     All columns are kept; the text is replaced and personal_spans added: start and end (code points of
     the original text, end exclusive) and kind, by start and then in the order of KINDS. A null text stays
-    null and has no spans. Ids only carry terms to their texts; rows without one get identifiers removed.
+    null and has no spans. Rows may repeat or lack an id; an empty table gives no rows.
     """
     shared_dir(documents.sparkSession)
     terms = revealing_terms(documents, text_column, **limits).select("term", "kind").checkpoint()
-    held = texts_with_terms(documents, terms, id_column, text_column).join(terms, "term")
-    held = held.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("term", "kind")).alias("_terms"))
-
     rest = [c for c in documents.columns if c.lower() not in (text_column.lower(), "personal_spans")]
     row = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("_row")
-    source = documents.select(row, F.col(text_column).cast("string").alias("_text"), F.col(id_column).cast("long").alias("_id"))
+    text = F.col(text_column).cast("string")
+    source = documents.select(row, text.alias("_text"), F.xxhash64(text).alias("_digest"))
     if terms.isEmpty():
         source = source.withColumn("_terms", F.lit(None).cast("array<struct<term:string,kind:string>>"))
     else:
-        source = source.join(held, "_id", "left")
+        held = texts_with_terms(documents, terms.select("term"), text_column).join(terms, "term")
+        held = held.groupBy(F.col("digest").alias("_digest")).agg(F.collect_set(F.struct("term", "kind")).alias("_terms")).checkpoint()
+        source = source.join(broadcast_if_bounded(held, _FEW_TEXTS), "_digest", "left")
     source = source.select("_row", "_text", "_terms")
 
     def clean(batches):

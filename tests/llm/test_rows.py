@@ -15,7 +15,7 @@ from tallyspark.llm import quality_rules as quality
 from tallyspark.llm.embedding_dedup import near_duplicate_vectors
 from tallyspark.llm.mixing import mix_to_targets
 from tallyspark.llm.packing import pack
-from tallyspark.llm.personal_data import remove_personal_data
+from tallyspark.llm.personal_data import _words_around, remove_personal_data
 from tallyspark.llm.queries import mix
 from tallyspark.llm.tokens import token_pieces
 from tallyspark.llm.url_filter import DigestArray, Rule, judge_urls
@@ -144,6 +144,27 @@ def test_a_signature_reveals_its_address_and_copies_count_once(spark):
     assert "Frollo" in found[-1].text
 
 
+def test_terms_beside_a_widespread_identifier_stay(spark):
+    # Made up for the test: half of all texts end with one address. A word that half of its texts share with
+    # the address tells nothing about it; a name that occurs nowhere else does.
+    rng = random.Random(6)
+    noise = lambda n: " ".join("".join(rng.choices("bcdfgklmnprst", k=6)) for _ in range(n))
+    address = " office@notre.example.com"
+    texts = [f"{noise(5)} harvest{address * (i % 2)}" for i in range(20)] + [noise(5) + address * (i % 2) for i in range(200)]
+    texts += [f"{noise(5)} phoebus{address}" for _ in range(5)]
+    rows = [(None if i % 3 else i, text) for i, text in enumerate(texts)]
+    found = [r.text for r in remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum("harvest" in text for text in found) == 20
+    assert sum("phoebus" in text for text in found) == 0 and sum("[related to email]" in text for text in found) == 5
+
+
+def test_neighbours_of_an_identifier_are_whole_words():
+    text = "one " + "x" * 5000 + " <a@b.example.com>," + "y" * 5000 + " three"
+    start = text.index("a@b")
+    assert _words_around(text, start, start + len("a@b.example.com"), 2) == ["one", "x" * 5000, "three"]
+    assert _words_around("a@b.c", 0, 5, 2) == []
+
+
 def test_urls(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = {"http://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://b.net/": ("b.net", "/", "net/", "block"), "http://b.net": ("b.net", "", None, "allow"), "x://planet/": ("planet", "/", None, "allow"), None: ("", "", None, "allow"), "b.net/": ("", "", None, "allow")}

@@ -212,14 +212,18 @@ def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> Data
 
     The first shingle that two similar sets share is early enough to count as their only match, so just
     the shingles for which that holds bring texts together. Where the first one is not crowded, the pair
-    is among those of _all_partners.
+    is among those of _all_partners. Shingles of the same texts form one crowd, in which each text is
+    compared once.
     """
     smallest = entries.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
     first = entries.join(smallest, "shingle").where(_early(F.col("n_shingles"), F.col("smallest"), F.col("place"), F.lit(1), percent))
+    members = first.join(_crowds(first), "shingle").select("crowd", "class_id", "component_id").distinct().checkpoint()
+    sizes = members.groupBy("crowd").agg(F.count("*").alias("n_texts"), F.count_distinct("component_id").alias("n_components"))
+    members = members.join(sizes.where("n_components > 1"), "crowd")
     blocks = F.ceil(F.col("n_texts") / _CROWD_BLOCK)
     block = F.pmod(F.xxhash64("class_id"), blocks)
     meetings = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(F.least(other, block).alias("low"), F.greatest(other, block).alias("high"), block.alias("own")))
-    dealt = first.select("shingle", "class_id", "component_id", F.explode(meetings).alias("at")).select("shingle", "at.*", "class_id", "component_id")
+    dealt = members.select("crowd", "class_id", "component_id", F.explode(meetings).alias("at")).select("crowd", "at.*", "class_id", "component_id")
 
     def compare(rows: pa.Table) -> pa.Table:
         own, low, high = (rows[c].to_numpy() for c in ("own", "low", "high"))
@@ -241,4 +245,15 @@ def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> Data
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     together = dealt.join(held.select("class_id", "shingles"), "class_id")
-    return together.groupBy("shingle", "low", "high").applyInArrow(compare, "a long, b long")
+    return together.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _crowds(entries: DataFrame) -> DataFrame:
+    """The crowd of each common shingle: that of the most common shingle which leads two thirds of its texts.
+
+    Texts of one template share dozens of common shingles, and would meet at each of them.
+    """
+    leads = entries.groupBy("class_id").agg(F.max(F.struct("n_texts", "shingle")).getField("shingle").alias("lead"))
+    votes = entries.join(leads, "class_id").groupBy("shingle", "lead").agg(F.count("*").alias("n"))
+    chosen = votes.groupBy("shingle").agg(F.max(F.struct("n", "lead")).alias("most"), F.sum("n").alias("all"))
+    return chosen.select("shingle", F.when(3 * F.col("most.n") >= 2 * F.col("all"), F.col("most.lead")).otherwise(F.col("shingle")).alias("crowd"))

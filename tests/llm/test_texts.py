@@ -14,7 +14,7 @@ from tallyspark.llm.blocks import in_blocks
 from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.passage_dedup import remove_repeated_passages
 from tallyspark.llm.substring_dedup import remove_repeated_strings
-from tallyspark.llm.text_near_dedup import near_duplicate_texts
+from tallyspark.llm.text_near_dedup import _crowds, near_duplicate_texts
 
 SCHEMA = "doc_id long, text string, block int, kept string, component_id string"
 
@@ -115,6 +115,17 @@ def test_near_copies_that_share_one_rare_shingle_and_a_crowded_template(spark, m
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: {20: 10, 40: 30}.get(i, i) for i in range(60)}
 
 
+def test_texts_of_one_template_meet_in_few_crowds(spark):
+    """Each of 300 texts holds most of 30 common shingles; a hundred others hold one that stands alone."""
+    rng = random.Random(3)
+    entries = [(i, shingle) for i in range(300) for shingle in range(30) if rng.random() < 0.9] + [(i, 99) for i in range(300, 400)]
+    sizes = Counter(shingle for _, shingle in entries)
+    frame = spark.createDataFrame([(i, s, sizes[s]) for i, s in entries], "class_id long, shingle long, n_texts long")
+    crowds = {r.shingle: r.crowd for r in _crowds(frame).collect()}
+    assert set(crowds) == set(sizes) and crowds[99] == 99
+    assert len({(crowds[s], i) for i, s in entries}) < 2 * 400
+
+
 def test_an_equal_text_without_an_id_hides_no_near_copies(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(None, " ".join(words)), (5, " ".join(words)), (6, " ".join([*words, "more"]))]

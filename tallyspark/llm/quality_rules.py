@@ -37,6 +37,7 @@ RULES = (
 POLICIES = {
     "base": ("few_words", "repeated_words"),
     "v1": tuple(rule.name for rule in RULES),
+    "v2": tuple(rule.name for rule in RULES if rule.name != "many_words"),  # length alone is no fault
     "corpus": ("repeated_words", "short_words", "long_words", "symbols", "repeated_lines"),
 }
 

@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the verdict of the current policy for every document."""
     ledger = quality.rule_ledger(_table(spark, folder, "documents").select("doc_id", "text"))
     base_failed = ~quality.passes("base")
-    return ledger.drop("text").select("*", base_failed.alias("base_failed"), (~base_failed & quality.passes("v1")).alias("kept"))
+    return ledger.drop("text").select("*", base_failed.alias("base_failed"), (~base_failed & quality.passes("v2")).alias("kept"))
 
 
 def linked_texts(spark: SparkSession, folder: str) -> DataFrame:

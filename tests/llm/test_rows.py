@@ -70,6 +70,7 @@ def test_ledger_measures_and_ablations(spark):
 def test_no_text_leaves_the_corpus_for_its_length(spark):
     failed = [(quality.bits((name,)),) for name in ("few_words", "many_words")]
     assert spark.createDataFrame(failed, "failed_rules long").where(quality.passes("corpus")).count() == 2
+    assert spark.createDataFrame(failed[1:], "failed_rules long").where(quality.passes("v2")).count() == 1
 
 
 def test_mix_meets_its_targets(spark):

@@ -15,6 +15,7 @@ from tallyspark.llm.queries import SEQUENCE_TOKENS, mix, tokenizer_path
 from tallyspark.llm.text_near_dedup import near_duplicate_texts
 from tallyspark.llm.tokens import token_pieces
 from tallyspark.session import shared_dir, ship_package
+from tallyspark.streaming.store import remove_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -64,11 +65,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each is written to the shared folder and read again."""
+    """Apply all stages to the documents of a folder; each is written to the shared folder and read again.
+
+    A stage's table is removed once the next one is written, so that raw texts don't stay behind.
+    """
     folder = f"{shared_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs

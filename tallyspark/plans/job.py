@@ -26,6 +26,7 @@ from tallyspark.plans.validation import validate_sales_inputs
 from tallyspark.schemas import AUDIT_SCHEMA
 from tallyspark.sources.sinks import write_audit_json, write_csv, write_kpi_json
 from tallyspark.sources.tables import load_sales_inputs
+from tallyspark.streaming.store import remove_folder
 
 log = logging.getLogger("tallyspark.job")
 
@@ -39,15 +40,6 @@ def audit_frame(spark: SparkSession, status: str, *, loaded=None, cleaned=None,
     return spark.createDataFrame([(loaded, cleaned, exported, status, error, at)], AUDIT_SCHEMA)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (used to leave no partial output after a failure)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def run_warnings(curated: DataFrame, stats: dict, union_columns, config: SalesConfig) -> list:
     """The run's warnings from the validation scan's null counts and the written table.
 
@@ -107,7 +99,7 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
         return audit
     except Exception as exc:
         for path in written:
-            _delete(spark, path)
+            remove_folder(spark, path)
         audit = audit_frame(spark, "FAILED", error=str(exc))
         write_audit_json(audit, f"{out}/audit_log")
         log.error("sales job failed: %s", exc)

@@ -1,5 +1,4 @@
-"""File helpers for the streaming jobs' folders (existence checks through Hadoop's FileSystem,
-so local paths and cluster storage behave the same)."""
+"""Folder helpers through Hadoop's FileSystem, so local paths and cluster storage behave the same."""
 
 from __future__ import annotations
 
@@ -10,3 +9,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

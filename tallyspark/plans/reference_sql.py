@@ -362,3 +362,55 @@ def _quality_of_feed(src: int, *columns: str) -> str:
 
 QUALITY_MONITORING_SQL = (f"SELECT *, max_null_pct > 25 AS alert FROM ({_quality_of_feed(1)} UNION ALL "
                           f"{_quality_of_feed(2, 'store_code')})")
+
+CUSTOMER_COHORTS_SQL = _q("""
+, dated AS (
+    SELECT customer_id, date_trunc('month', transaction_date)::DATE AS m, revenue,
+           min(date_trunc('month', transaction_date)::DATE) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM curated_sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM dated GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_customers AS retention,
+       """ + _money("revenue") + """ AS revenue
+FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, m, cohort_customers
+""")
+
+_COMPARED = {
+    "category": f"CASE WHEN category IS NOT NULL THEN {_category('category')} END", "city": _title(_strip("city")),
+    "customer_id": "customer_id", "discount": "discount", "payment_method": _title(_strip("payment_method")),
+    "payment_status": _title(_strip("payment_status")), "price": "price", "product_id": "product_id",
+    "product_name": f"CASE WHEN product_name IS NOT NULL THEN {_name('product_name')} END", "quantity": "quantity",
+    "store_code": "store_code", "transaction_date": _date("transaction_date"),
+}
+DUPLICATE_CONFLICTS_SQL = _q(f"""
+, valid AS (
+    SELECT * FROM union_rows WHERE quantity > 0 QUALIFY row_number() OVER (PARTITION BY _src, row_no) = 1
+),
+found AS (
+    SELECT transaction_id, count(*) AS copies,
+           list_filter([{", ".join(f"CASE WHEN count(DISTINCT {x}) > 1 THEN '{c}' END" for c, x in _COMPARED.items())}],
+                       lambda c: c IS NOT NULL) AS conflicts,
+           arg_min(quantity, (_src, row_no)) AS kept_quantity, CAST(sum(quantity) AS BIGINT) AS units
+    FROM valid GROUP BY transaction_id
+)
+SELECT transaction_id, copies, conflicts, kept_quantity, units - kept_quantity AS dropped_quantity
+FROM found WHERE len(conflicts) > 0
+""")
+
+_ARRIVED = _TWO_FEEDS.replace("UNION ALL", "WHERE row_no IN (SELECT row_no FROM retail_arrivals1 WHERE arrived_at < '2026-01-01') UNION ALL") + (
+    "WHERE row_no IN (SELECT row_no FROM retail_arrivals2 WHERE arrived_at < '2026-01-01')")
+_CHANGEABLE = ("_src", "category_prod", "category_trans", "city", "cost_ratio", "customer_id", "customer_name_masked", "day_of_week",
+               "discount", "discount_rate", "email_masked", "payment_method", "payment_status", "phone_masked", "price", "product_id",
+               "product_name_prod", "product_name_standardized", "product_name_trans", "profit", "profit_margin_pct", "quantity", "revenue",
+               "row_no", "store_code", "total_cost", "transaction_date", "transaction_month", "transaction_week", "transaction_year")
+WAREHOUSE_CHANGES_SQL = f"""
+SELECT * FROM (
+    SELECT n.*, CASE WHEN o.transaction_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+           CASE WHEN o.transaction_id IS NOT NULL THEN list_filter(
+               [{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _CHANGEABLE)}],
+               lambda c: c IS NOT NULL) END AS changed_columns
+    FROM ({SALES_CTES} SELECT * FROM curated_sales) n
+    LEFT JOIN ({_sales_ctes(_ARRIVED)} SELECT * FROM curated_sales) o ON n.transaction_id = o.transaction_id
+) WHERE change = 'insert' OR len(changed_columns) > 0
+"""

@@ -19,6 +19,8 @@ from tallyspark.functions import strip, title_case
 from tallyspark.operators import kpis
 from tallyspark.operators.cleaning import (dedup_exact, filter_positive, first_per_group,
                                            impute_group_median, impute_lookup)
+from tallyspark.operators.cohorts import customer_cohorts
+from tallyspark.operators.conflicts import duplicate_conflicts
 from tallyspark.operators.identities import CONTACT_KEYS, customer_identities, with_contact_keys
 from tallyspark.operators.quality import (column_profile, duplicate_row_count, null_keys,
                                           null_ratio_gate, orphan_products, quality_funnel,
@@ -378,6 +380,33 @@ def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.sales_cube(_curated(spark, base_dir), CFG)
 
 
+def customer_cohorts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers won in each month come back later, and what they spend."""
+    return customer_cohorts(_curated(spark, base_dir), CFG)
+
+
+def warehouse_changes_report(spark: SparkSession, base_dir: str, last_load: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Write and return the curated sales that are new or changed since the warehouse's last load.
+
+    The state at the last load is what the rows that had arrived by then give, with their own medians.
+    """
+    from tallyspark.plans.warehouse import changed_sales
+    from tallyspark.session import export_dir
+    inputs = load_sales_inputs(spark, base_dir)
+    checked = validate_sales_inputs(spark, inputs, CFG)
+
+    def state(feeds) -> DataFrame:
+        return build_sales_plan(feeds, inputs.products, session_salt(spark), config=CFG, products_rows=checked["products"],
+                                median_groups=checked["category_groups"]).curated
+
+    by_then = [spark.read.parquet(table_path(base_dir, f"retail_arrivals{i}")).where(F.col("arrived_at") < F.lit(last_load).cast("timestamp_ntz"))
+               for i in (1, 2)]
+    old = [feed.join(arrived, "row_no", "left_semi") for feed, arrived in zip(inputs.feeds, by_then)]
+    out = export_dir(spark, "warehouse-changes")
+    changed_sales(state(old), state(inputs.feeds), CFG).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def customer_identities_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per person behind the customer ids, guest sales and contact data of the curated sales.
 
@@ -414,6 +443,11 @@ def duplicate_row_count_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def duplicate_conflicts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales whose copies disagree in a column, with the units that deduplication drops."""
+    return duplicate_conflicts(_union(spark, base_dir), CFG)
+
+
 def null_ratio_gate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of null cells in the combined feed and the warning flag, which is also logged."""
     found = null_ratio_gate(_union(spark, base_dir), CFG.null_ratio_threshold)

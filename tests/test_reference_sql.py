@@ -59,6 +59,9 @@ PAIRS = [
     (R.sales_cube, S.SALES_CUBE_SQL),
     (R.null_ratio_gate_report, S.NULL_RATIO_GATE_SQL),
     (R.quality_funnel_report, S.QUALITY_FUNNEL_SQL),
+    (R.customer_cohorts_report, S.CUSTOMER_COHORTS_SQL),
+    (R.duplicate_conflicts_report, S.DUPLICATE_CONFLICTS_SQL),
+    (R.warehouse_changes_report, S.WAREHOUSE_CHANGES_SQL),
     (R.quality_monitoring_report, S.QUALITY_MONITORING_SQL),
     (R.customer_rfm, S.CUSTOMER_RFM_SQL),
     (R.key_unique_table, S.KEY_UNIQUE_SQL),

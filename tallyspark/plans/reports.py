@@ -702,6 +702,25 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast(_curated(spark, base_dir))
 
 
+def demand_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save a demand model, test it on the latest month and forecast the next one per product.
+
+    The model and its total error next to that of the three-month mean are written to an export folder.
+    """
+    from tallyspark.operators.demand import forecast_demand, monthly_history, train_demand_model
+    from tallyspark.session import export_dir
+    out = export_dir(spark, "demand-model")
+    history = monthly_history(_curated(spark, base_dir))
+    train_demand_model(history).coalesce(1).write.mode("overwrite").parquet(f"{out}/model")
+    forecast_demand(history, spark.read.parquet(f"{out}/model")).write.mode("overwrite").parquet(f"{out}/forecast")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    off = lambda c: F.coalesce(F.sum(F.abs(F.col(c) - F.col("actual_units"))), F.lit(0.0))
+    forecast.agg(off("predicted_units").alias("model_error"), off("baseline_units").alias("three_month_mean_error")).coalesce(1).write.mode("overwrite").json(f"{out}/errors")
+    error = spark.read.schema("model_error double, three_month_mean_error double").json(f"{out}/errors").first()
+    log.info("demand model: off by %.0f units in the latest month, the three-month mean by %.0f", error[0], error[1])
+    return forecast.drop("baseline_units")
+
+
 def churn_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn risk per customer from the rhythm of their purchases."""
     from tallyspark.operators.analytics import churn_risk

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyspark.llm import blocks as b
 from tallyspark.llm import windows as w
-from tallyspark.llm.words import column_bytes, multipliers, part_of
+from tallyspark.llm.words import column_bytes, mix, multipliers, part_of
 
 _GRAMS, _STRINGS, _TEXTS = 1, 2, 3
 _SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
@@ -66,17 +66,31 @@ def remove_repeated_strings(
         return b.bits_for(heard, _TEXTS, values, parts)[1][place] | (ids > ids[first][place])
 
     def refined(texts: pa.Array, known: np.ndarray, heard: pa.Table) -> list[tuple]:
-        """Text number, place and identifier of every string beside a gram that occurs twice."""
-        grams = [strings_of(chunk)[1].seeds() for _, chunk in b.chunks(texts)]
+        """Text number, place and identifier of every string beside a gram that occurs twice.
+
+        Neighbouring strings share their gram, so a gram stands for a run of strings. Only texts that have
+        a chosen run are refined to the full length.
+        """
+        seen = []
+        for first, chunk in b.chunks(texts):
+            offsets, x = strings_of(chunk)
+            heads = np.flatnonzero(np.diff(x.places, prepend=-1) != 0)
+            seen.append((first, chunk, offsets, x.anchors[heads], x.starts[heads], np.diff(heads, append=len(x.starts))))
+        grams = [row[3] for row in seen]
         all_grams = w.distinct(grams)
         shared = np.union1d(all_grams[b.bits_for(heard, _GRAMS, all_grams, parts)[0]], w.repeated(grams))
         out = []
-        for first, chunk in b.chunks(texts):
-            offsets, x = strings_of(chunk)
-            text = part_of(x.starts, offsets)
-            chosen = np.flatnonzero(w.contained(x.anchors, shared) & ~known[first + text])
-            text = text[chosen]
-            out.append((first + text, x.starts[chosen] - offsets[text], x.identifiers(chosen)))
+        for first, chunk, offsets, anchors, starts, sizes in seen:
+            text = part_of(starts, offsets)
+            chosen = np.flatnonzero(w.contained(anchors, shared) & ~known[first + text])
+            if not len(chosen):
+                continue
+            sizes = sizes[chosen]
+            place = np.repeat((starts - offsets[text])[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            used, which = np.unique(text[chosen], return_inverse=True)
+            content = column_bytes(chunk.take(pa.array(used)))
+            strings = w.Runs(letters[content.data]).of(length)
+            out.append((np.repeat(first + text[chosen], sizes), place, mix(strings[np.repeat(content.offsets[which], sizes) + place])))
         return out
 
     def send_strings(table: pa.Table, heard: pa.Table) -> pa.Table:

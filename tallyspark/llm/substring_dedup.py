@@ -14,6 +14,8 @@ from tallyspark.llm.words import column_bytes, mix, multipliers, part_of
 _GRAMS, _STRINGS, _TEXTS = 1, 2, 3
 _SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
 _NO_ID = np.iinfo(np.int64).max
+#: Texts searched at once; each byte takes about a hundred while its strings are sorted out.
+_CHUNK_BYTES = 1 << 19
 
 
 def remove_repeated_strings(
@@ -56,7 +58,7 @@ def remove_repeated_strings(
     def send_grams(table: pa.Table) -> pa.Table:
         ids, texts = texts_of(table)
         block = table["block"][0].as_py()
-        grams = w.distinct([strings_of(chunk)[1].seeds() for _, chunk in b.chunks(texts)])
+        grams = w.distinct([strings_of(chunk)[1].seeds() for _, chunk in b.chunks(texts, _CHUNK_BYTES)])
         whole = b.questions(block, _TEXTS, np.unique(digests(texts)), parts)
         return pa.concat_tables([b.questions(block, _GRAMS, grams, parts, rough=True), whole])
 
@@ -72,10 +74,11 @@ def remove_repeated_strings(
         a chosen run are refined to the full length.
         """
         seen = []
-        for first, chunk in b.chunks(texts):
+        for first, chunk in b.chunks(texts, _CHUNK_BYTES):
             offsets, x = strings_of(chunk)
             heads = np.flatnonzero(np.diff(x.places, prepend=-1) != 0)
             seen.append((first, chunk, offsets, x.anchors[heads], x.starts[heads], np.diff(heads, append=len(x.starts))))
+            del x  # before the next chunk needs as much
         grams = [row[3] for row in seen]
         all_grams = w.distinct(grams)
         shared = np.union1d(all_grams[b.bits_for(heard, _GRAMS, all_grams, parts)[0]], w.repeated(grams))

@@ -15,7 +15,7 @@ _GRAMS, _STRINGS, _TEXTS = 1, 2, 3
 _SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
 _NO_ID = np.iinfo(np.int64).max
 #: Texts searched at once; each byte takes about a hundred while its strings are sorted out.
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 3 << 18
 
 
 def remove_repeated_strings(

@@ -525,8 +525,8 @@ def workbook_scan_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def workbook_sheet_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed and product sheets of each workbook typed into transaction-schema rows."""
-    from tallyspark.sources.workbook import sheet_rows
-    return sheet_rows(_decoded(spark, base_dir), CFG)
+    from tallyspark.sources.workbook import decode_sheets, sheet_rows
+    return sheet_rows(decode_sheets(_workbook_files(spark, base_dir), config=CFG))
 
 
 def sheet_manifest_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -536,19 +536,18 @@ def sheet_manifest_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def required_sheets_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Workbooks lacking one of the three required sheets."""
+    """Workbooks lacking one of the three required sheets. Only their lists of sheets are read."""
     from tallyspark.plans.workbooks import required_sheets
-    from tallyspark.sources.workbook import sheet_manifest
+    from tallyspark.sources.workbook import decode_sheets, listed_sheets
     files = _workbook_files(spark, base_dir)
-    return required_sheets(files.select("file_name"), sheet_manifest(_decoded(spark, base_dir)), CFG)
+    return required_sheets(files.select("file_name"), listed_sheets(decode_sheets(files, last_row=0)), CFG)
 
 
 def required_columns_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Required columns absent from each required sheet's header."""
-    from tallyspark.plans.workbooks import materialize, required_columns
-    from tallyspark.sources.workbook import header_cells, sheet_manifest
-    heads = materialize(header_cells(_decoded(spark, base_dir), CFG))
-    return required_columns(heads, sheet_manifest(heads), CFG)
+    """Required columns absent from each required sheet's header. Only first rows are read."""
+    from tallyspark.plans.workbooks import required_columns
+    from tallyspark.sources.workbook import decode_sheets, listed_sheets
+    return required_columns(listed_sheets(decode_sheets(_workbook_files(spark, base_dir), last_row=1)), CFG)
 
 
 def type_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -559,20 +558,18 @@ def type_conformance_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_not_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed sheets (workbooks and tables) with empty transaction ids."""
-    from tallyspark.plans.workbooks import materialize, null_id_sheets
-    from tallyspark.sources.workbook import header_cells, sheet_rows
-    decoded = _decoded(spark, base_dir)
-    heads = materialize(header_cells(decoded, CFG))
-    wb = null_id_sheets(heads, sheet_rows(decoded, CFG, heads=heads), CFG.id_column)
-    return wb.unionByName(key_not_null_tables(spark, base_dir))
+    from tallyspark.plans.workbooks import null_id_sheets
+    from tallyspark.sources.workbook import decode_sheets
+    decoded = decode_sheets(_workbook_files(spark, base_dir), columns=(CFG.id_column,))
+    return null_id_sheets(decoded, CFG.id_column).unionByName(key_not_null_tables(spark, base_dir))
 
 
 def key_unique_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated product ids in the product master and in each workbook's product sheet."""
     from tallyspark.plans.workbooks import repeated_products
-    from tallyspark.sources.workbook import sheet_rows
-    wb = repeated_products(sheet_rows(_decoded(spark, base_dir), CFG, ("product_details",)))
-    return key_unique_table(spark, base_dir).unionByName(wb)
+    from tallyspark.sources.workbook import decode_sheets, sheet_rows
+    decoded = decode_sheets(_workbook_files(spark, base_dir), ("product_details",), ("product_id",))
+    return key_unique_table(spark, base_dir).unionByName(repeated_products(sheet_rows(decoded)))
 
 
 def workbook_batch_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ CHUNK_BYTES = 1 << 20
 #: Blocks from this number on hold the rows without an id.
 _WITHOUT_ID = 1 << 30
 _MAX_EDGES = 256
-_MESSAGE = "part int, block int, topic int, payload binary"
+MESSAGE = "part int, block int, topic int, payload binary"
 
 
 @dataclass(frozen=True)
@@ -159,8 +159,8 @@ def bits_for(answers: pa.Table, topic: int, values: np.ndarray, parts: int) -> n
 
 def ask(blocks: Blocks, send: Callable[..., pa.Table], answer: Callable[[pa.Table], pa.Table], heard: DataFrame | None = None) -> DataFrame:
     """Let every block send questions, having heard earlier answers if there are any; return the answers."""
-    asked = read(blocks, send, _MESSAGE, heard)
-    return asked.groupBy("part", "topic").applyInArrow(answer, _MESSAGE)
+    asked = read(blocks, send, MESSAGE, heard)
+    return asked.groupBy("part", "topic").applyInArrow(answer, MESSAGE)
 
 
 def read(blocks: Blocks, function: Callable[..., pa.Table], schema: str, heard: DataFrame | None = None) -> DataFrame:

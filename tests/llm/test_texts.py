@@ -156,6 +156,21 @@ def test_scores(documents, texts):
     assert all(r.score < 0 and r.base_score < 0 for r in found)
 
 
+def test_every_preceding_word_has_a_restaurant_of_its_own(spark, monkeypatch):
+    """Two hundred words, each always followed by a partner of its own, in one block or many."""
+    rng = random.Random(6)
+    pairs = [f"a{i} b{i}" for i in range(200)]
+    rows = [(i, " ".join(rng.choices(pairs, k=60))) for i in range(400)] + [(1000, " ".join(f"a{i} b{i}" for i in range(50))), (1001, " ".join(f"a{i} b{i + 1}" for i in range(50)))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for size in (8 << 20, 20_000):
+        monkeypatch.setattr("tallyspark.llm.blocks.in_blocks", partial(in_blocks, block_bytes=size))
+        found = {r.doc_id: r.score for r in score_texts(frame).collect()}
+        assert found[1000] > found[1001] + 50
+        scores.append(found[1000])
+    assert scores[0] == pytest.approx(scores[1], rel=0.02)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     found = score_texts(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")).where("held_out")
     score, base = found.selectExpr("sum(score)", "sum(base_score)").first()

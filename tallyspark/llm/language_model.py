@@ -71,14 +71,14 @@ def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: st
         for part in range(parts):  # each part hears from every block, so that its totals reach them all
             listed, chosen = words[bounds[part] : bounds[part + 1]], slice(cuts[part], cuts[part + 1])
             each = np.bincount(own[chosen] - bounds[part], minlength=len(listed))
-            payloads.append(pickle.dumps((_packed(listed), _small(each), history[before[chosen]].tobytes(), _small(counts[chosen]))))
+            payloads.append(_dumped((_packed(listed), _small(each), history[before[chosen]].tobytes(), _small(counts[chosen]))))
         return b.messages(list(range(parts)), [table["block"][0].as_py()] * parts, 0, payloads)
 
     def score(table: pa.Table, heard: pa.Table) -> pa.Table:
         tokens_, offsets, held = tokens(table)
         words, own, before, pair = _pairs(tokens_)
         heard = heard.sort_by("part")
-        replies, tables = ([pickle.loads(x) for x in heard.filter(pc.equal(heard["topic"], t))["payload"].to_pylist()] for t in (_REPLIES, _TOTALS))
+        replies, tables = ([_loaded(x) for x in heard.filter(pc.equal(heard["topic"], t))["payload"].to_pylist()] for t in (_REPLIES, _TOTALS))
         totals = {k: sum(r["totals"][k] for r in replies) for k in replies[0]["totals"]}
         kept, seen, customers, root_tables = (np.concatenate([r[k] for r in replies], axis=-1) for k in ("kept", "word_count", "customers", "root_tables"))
         tables = np.concatenate(tables, axis=-1)
@@ -112,6 +112,16 @@ def _leading_bytes(hashes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray((hashes >> _CUT).view(np.uint8).reshape(-1, 8)[:, :_HISTORY_BYTES])
 
 
+def _dumped(message: object) -> bytes:
+    """A compressed message. Most counts in it are tiny, so they take a few bits each."""
+    data = pickle.dumps(message)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _loaded(payload: bytes) -> object:
+    return pickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), "zstd", asbytes=True))
+
+
 def _packed(hashes: np.ndarray) -> bytes:
     return b.pack(hashes) if len(hashes) else b""
 
@@ -151,7 +161,7 @@ class _Seating:
 def _seat_part(asked: pa.Table, parts: int) -> _Seating:
     """Count one part's pairs over all blocks and seat them."""
     asked = asked.sort_by("block")
-    packed, each, before, counts = zip(*(pickle.loads(x) for x in asked["payload"].to_pylist()), strict=True)
+    packed, each, before, counts = zip(*(_loaded(x) for x in asked["payload"].to_pylist()), strict=True)
     lists = [_unpacked(p) for p in packed]
     words, word = np.unique(np.concatenate(lists), return_inverse=True)
     owner = np.repeat(word, np.concatenate(each))
@@ -196,7 +206,7 @@ def _reply(asked: pa.Table, parts: int) -> pa.Table:
         at, who = part.pair[p : p + size], part.word[w : w + len(own)]
         p, w = p + size, w + len(own)
         by_word = {"word_count": part.word_count[who], "customers": part.customers[:, who], "root_tables": part.root_tables[:, who]}
-        replies.append(pickle.dumps({"totals": totals, "kept": kept[at]} | {k: _small(v) for k, v in by_word.items()}))
+        replies.append(_dumped({"totals": totals, "kept": kept[at]} | {k: _small(v) for k, v in by_word.items()}))
     return b.messages(asked.sort_by("block")["part"].to_pylist(), part.blocks, _REPLIES, replies)
 
 
@@ -209,14 +219,14 @@ def _tables_by_history(asked: pa.Table, parts: int) -> pa.Table:
     first = part.histories << _CUT
     starts, ends = b.part_bounds(first | ((np.uint64(1) << _CUT) - np.uint64(1)), parts)[:-1], b.part_bounds(first, parts)[1:]
     used = np.flatnonzero(ends > starts)
-    payloads = [pickle.dumps((_packed(part.histories[starts[p] : ends[p]]), _small(tables[:, starts[p] : ends[p]]))) for p in used]
+    payloads = [_dumped((_packed(part.histories[starts[p] : ends[p]]), _small(tables[:, starts[p] : ends[p]]))) for p in used]
     return pa.concat_tables([requests, b.messages(used, [number] * len(used), _TABLES, payloads)])
 
 
 def _add_up_tables(messages: pa.Table) -> pa.Table:
     """Answer every block with the tables of its words' restaurants, over all parts."""
     told, asked = (messages.filter(pc.equal(messages["topic"], t)).sort_by("block") for t in (_TABLES, _REQUESTS))
-    packed, tables = zip(*(pickle.loads(x) for x in told["payload"].to_pylist()), strict=True) if len(told) else ([b""], [np.zeros((_SAMPLES, 0), np.int64)])
+    packed, tables = zip(*(_loaded(x) for x in told["payload"].to_pylist()), strict=True) if len(told) else ([b""], [np.zeros((_SAMPLES, 0), np.int64)])
     histories, place = np.unique(np.concatenate([_unpacked(p) for p in packed]), return_inverse=True)
     totals = np.stack([np.bincount(place, t, len(histories) + 1) for t in np.concatenate(tables, axis=1)]).astype(np.int64)
     replies = []
@@ -224,7 +234,7 @@ def _add_up_tables(messages: pa.Table) -> pa.Table:
         wanted = _unpacked(own) >> _CUT
         at = np.searchsorted(histories, wanted)
         known = np.append(histories, np.uint64(0))[at] == wanted
-        replies.append(pickle.dumps(_small(totals[:, np.where(known, at, len(histories))])))
+        replies.append(_dumped(_small(totals[:, np.where(known, at, len(histories))])))
     return b.messages(asked["part"].to_pylist(), asked["block"].to_pylist(), _TOTALS, replies)
 
 

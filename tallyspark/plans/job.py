@@ -7,14 +7,15 @@
 - ``kpis_summary/``: the sixteen KPIs as one JSON document;
 - ``audit_log/``: the audit record (also written, as FAILED with the error, when the run fails).
 
-The curated table is computed once: it is written, then the CSV export and the KPIs read the
-written table, which also cuts the lineage so a lost executor never recomputes the cleaning.
+The curated table is computed once: it is written to a folder of the run, which all outputs read.
+This also cuts the lineage, so a lost executor never recomputes the cleaning.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,6 @@ from tallyspark.streaming.store import remove_folder
 
 log = logging.getLogger("tallyspark.job")
 
-OUTPUTS = ("curated_sales", "retail_sales_cleaned", "kpis_summary")
-
-
 def audit_frame(spark: SparkSession, status: str, *, loaded=None, cleaned=None, exported=None,
                 error: str | None = None, at: dt.datetime | None = None) -> DataFrame:
     """The one-row audit record of a run."""
@@ -64,11 +62,12 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
                   config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the whole job on the Parquet inputs under ``input_dir``; return the audit row.
 
-    Any failure writes a FAILED audit record with the error and re-raises; outputs written by
-    the failed run are removed, so a rerun starts over from a clean folder.
+    The curated table is first written to a folder of this run, and the KPIs and warnings are taken
+    from it. Only then do the outputs replace those of the last run. Any failure before leaves the
+    last good outputs as they are, writes a FAILED audit record with the error and re-raises.
     """
     out = output_dir.rstrip("/")
-    written = []
+    staged = f"{out}/_run-{uuid.uuid4().hex}"
     try:
         inputs = load_sales_inputs(spark, input_dir)
         checked = validate_sales_inputs(spark, inputs, config, null_counts=True)
@@ -78,29 +77,25 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
                                 median_groups=checked["category_groups"])
 
         kept = Observation("kept")
-        written.append(f"{out}/curated_sales")
         # The observation counts the rows while the table is being written.
-        plan.curated.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{out}/curated_sales")
-        curated = spark.read.parquet(f"{out}/curated_sales")
+        plan.curated.observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        curated = spark.read.parquet(staged)
+        kpis = kpi_summary(curated, config, unique_ids=True)
+        for warning, value in run_warnings(curated, stats, plan.union.columns, config):
+            log.warning("data quality warning %s: %s", warning, value)
 
-        written.append(f"{out}/retail_sales_cleaned")
+        curated.write.mode("overwrite").parquet(f"{out}/curated_sales")
         write_csv(curated, f"{out}/retail_sales_cleaned")
-        written.append(f"{out}/kpis_summary")
-        write_kpi_json(kpi_summary(curated, config, unique_ids=True), f"{out}/kpis_summary")
-
-        rows_loaded = sum(s["rows"] for s in stats.values())
+        write_kpi_json(kpis, f"{out}/kpis_summary")
         rows_exported = kept.get["rows"]
-        for warning, value in run_warnings(curated, stats, plan.union.columns, config):
-            log.warning("data quality warning %s: %s", warning, value)
-        audit = audit_frame(spark, "SUCCESS", loaded=rows_loaded, cleaned=rows_exported,
-                            exported=rows_exported)
+        audit = audit_frame(spark, "SUCCESS", loaded=sum(s["rows"] for s in stats.values()),
+                            cleaned=rows_exported, exported=rows_exported)
         write_audit_json(audit, f"{out}/audit_log")
         return audit
     except Exception as exc:
-        for path in written:
-            remove_folder(spark, path)
         audit = audit_frame(spark, "FAILED", error=str(exc))
         write_audit_json(audit, f"{out}/audit_log")
         log.error("sales job failed: %s", exc)
         raise
+    finally:
+        remove_folder(spark, staged)

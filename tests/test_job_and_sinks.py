@@ -81,6 +81,22 @@ def test_failed_run_writes_failed_audit_only(spark, small, tmp_dir, case, messag
     assert not os.path.exists(f"{out}/curated_sales")
 
 
+def test_failed_rerun_leaves_the_last_good_outputs(spark, small, tmp_dir, monkeypatch):
+    run_sales_job(spark, small, tmp_dir, "test-salt")
+    files = lambda: {name: sorted(os.listdir(f"{tmp_dir}/{name}")) for name in os.listdir(tmp_dir) if name != "audit_log"}
+    before = files()
+    assert set(before) == {"curated_sales", "retail_sales_cleaned", "kpis_summary"}
+
+    def broken(*args, **options):
+        raise RuntimeError("lost while computing KPIs")
+
+    monkeypatch.setattr("tallyspark.plans.job.kpi_summary", broken)
+    with pytest.raises(RuntimeError):
+        run_sales_job(spark, small, tmp_dir, "test-salt")
+    assert files() == before
+    assert read_audit_json(spark, f"{tmp_dir}/audit_log").first().pipeline_status == "FAILED"
+
+
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_dir):
     from tallyspark.schemas import CURATED_SCHEMA
     # Made-up text with commas, quotes, line breaks and outer spaces, for the test only.

@@ -11,7 +11,10 @@ from tallyspark.operators.components import connected_components
 from tallyspark.session import shared_dir
 
 _MAX_PIVOTS = 1024
-_TASK = "cell int, left int, right int, side int, vec_id long, copies long, embedding array<double>"
+#: A vector is sent about once to each block of the table, so more blocks than these would make the
+#: shuffle grow faster than the table. Blocks of very many or long vectors are kept to a size in bytes.
+_MOST_BLOCKS, _BLOCK_BYTES = 32, 32 << 20
+_MEETINGS = "meetings array<struct<cell: int, left: int, right: int, side: int>>"
 _FOUND = "vec_id long, n_links long, neighbour long"
 
 
@@ -24,7 +27,8 @@ def near_duplicate_vectors(
     cell of their nearest pivot. If two linked vectors lie in different cells, the triangle inequality
     bounds how much further the other pivot can be; every vector is copied to the cells within that
     bound, and each pair meets in exactly one cell. Cells are compared on their own, in blocks of
-    vectors, so a crowded cell becomes many tasks. Only counts and a spanning set of links leave a task.
+    vectors, so a crowded cell becomes many tasks. Blocks grow with the table, and a task compares block
+    vectors of each side at a time. Only counts and a spanning set of links leave a task.
 
     Returns one row per row of vectors: vec_id, n_links (other rows linked directly), component_id
     (smallest id reachable) and kept (whether the row is that one). Null or zero vectors, and those with
@@ -64,14 +68,22 @@ def _compare(classes: DataFrame, threshold: float, block: int) -> DataFrame:
     """Links of each distinct vector to others, counted with their copies, and a spanning set of them."""
     lengths = {r[0]: r[1] for r in classes.groupBy(F.size("embedding")).count().collect()}
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
-    parts = [_compare_length(classes.where(F.size("embedding") == n), count, threshold, reach, block) for n, count in lengths.items()]
+    parts = [
+        _compare_length(classes.where(F.size("embedding") == n), count, threshold, reach, block, _block_rows(count, n, block))
+        for n, count in lengths.items()
+    ]
     empty = classes.sparkSession.createDataFrame([], _FOUND)
     for part in parts:
         empty = empty.union(part)
     return empty
 
 
-def _compare_length(classes: DataFrame, count: int, threshold: float, reach: float, block: int) -> DataFrame:
+def _block_rows(count: int, length: int, least: int) -> int:
+    """Vectors in a block, for a table of so many distinct ones of this length."""
+    return max(least, min(-(-count // _MOST_BLOCKS), _BLOCK_BYTES // (8 * length)))
+
+
+def _compare_length(classes: DataFrame, count: int, threshold: float, reach: float, tile: int, block: int) -> DataFrame:
     wanted = min(_MAX_PIVOTS, -(-count // (2 * block)))
     chosen = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(wanted).select("embedding").collect()
     pivots = _unit(np.array([r[0] for r in chosen]))
@@ -101,40 +113,43 @@ def _compare_length(classes: DataFrame, count: int, threshold: float, reach: flo
     guests = np.array([-(-sizes[c][1] // block) for c in range(len(pivots))])
 
     def deal(batches):
-        """Send a cell's blocks to every pair of blocks that they are part of."""
+        """Name every pair of blocks in which a vector is compared; left and right are blocks of the cell."""
         for batch in batches:
             own, visits = cells_of(_unit(_matrix(batch["embedding"])))
             ids = batch["vec_id"].to_numpy()
-            slots = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-            out = [[], [], [], [], []]  # cell, left block, right block, side, row
-
-            def add(cell, left, right, side, row, out=out):
-                for column, value in zip(out, (cell, left, right, side, row), strict=True):
-                    column.append(value)
-
-            for row, (cell, slot) in enumerate(zip(own.tolist(), slots.tolist(), strict=True)):
-                mine = slot % owned[cell]
-                for other in range(owned[cell] + guests[cell]):
-                    if other >= mine:
-                        add(cell, mine, other, 0, row)
-                    else:
-                        add(cell, other, mine, 1, row)
-                for cell in np.flatnonzero(visits[row]).tolist():
-                    if owned[cell]:
-                        mine = owned[cell] + slot % guests[cell]
-                        for other in range(owned[cell]):
-                            add(cell, other, mine, 1, row)
-            rows = batch.take(pa.array(out[4], pa.int64()))
-            columns = [pa.array(c, pa.int32()) for c in out[:4]]
-            yield pa.RecordBatch.from_arrays([*columns, rows["vec_id"], rows["copies"], rows["embedding"]], names=["cell", "left", "right", "side", "vec_id", "copies", "embedding"])
+            slots = ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64)
+            # At home a vector meets all blocks of its cell, as a guest only those of the cell's own vectors.
+            guest, visited = np.nonzero(visits & (owned > 0))
+            row = np.concatenate([np.arange(len(own)), guest])
+            cell = np.concatenate([own, visited])
+            home = np.arange(len(row)) < len(own)
+            mine = np.where(home, slots[row] % np.maximum(owned[cell], 1), owned[cell] + slots[row] % np.maximum(guests[cell], 1))
+            times = np.where(home, owned[cell] + guests[cell], owned[cell])
+            other = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row, cell, mine = (np.repeat(x, times) for x in (row, cell, mine))
+            order = np.argsort(row, kind="stable")
+            columns = [x[order].astype(np.int32) for x in (cell, np.minimum(mine, other), np.maximum(mine, other), other < mine)]
+            meetings = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["cell", "left", "right", "side"])
+            ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(own)))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), meetings)], names=[*batch.schema.names, "meetings"])
 
     def compare(rows: pa.Table) -> pa.Table:
         side = rows["side"].to_numpy()
         same = rows["left"][0] == rows["right"][0]
         a = rows.filter(pa.array(side == 0))
-        return _links(a, a if same else rows.filter(pa.array(side == 1)), same, threshold)
-
-    dealt = classes.select(F.col("class_id").alias("vec_id"), "copies", "embedding").mapInArrow(deal, _TASK)
+        b = a if same else rows.filter(pa.array(side == 1))
+        found = _links(a.slice(0, 0), b, same, threshold)
+        for i in range(0, a.num_rows, tile):
+            tiles = range(i if same else 0, b.num_rows, tile)
+            new = [_links(a.slice(i, tile), b.slice(j, tile), same and i == j, threshold) for j in tiles]
+            found = pa.concat_tables([found, *new]).group_by(["vec_id", "neighbour"]).aggregate([("n_links", "sum")])
+            found = found.rename_columns({"n_links_sum": "n_links"}).select(["vec_id", "n_links", "neighbour"])
+        return found
+
+    # Spark repeats a vector for its meetings row by row, so no worker ever holds the copies of a batch.
+    rows = classes.select(F.col("class_id").alias("vec_id"), "copies", "embedding")
+    dealt = rows.mapInArrow(deal, f"vec_id long, copies long, embedding array<double>, {_MEETINGS}")
+    dealt = dealt.select("vec_id", "copies", "embedding", F.inline("meetings"))
     return dealt.groupBy("cell", "left", "right").applyInArrow(compare, _FOUND)
 
 
@@ -156,7 +171,8 @@ def _links(a: pa.Table, b: pa.Table, same: bool, threshold: float) -> pa.Table:
     rough = left.astype(np.float32) @ right.astype(np.float32).T
     linked = rough >= threshold - 1e-4
     close = np.argwhere(linked & (rough < threshold + 1e-4))  # single precision can't decide these
-    linked[tuple(close.T)] = np.einsum("ij,ij->i", left[close[:, 0]], right[close[:, 1]]) >= threshold
+    for some in np.array_split(close, len(close) // (1 << 18) + 1):
+        linked[tuple(some.T)] = np.einsum("ij,ij->i", left[some[:, 0]], right[some[:, 1]]) >= threshold
     if same:
         np.fill_diagonal(linked, False)
     ids = [t["vec_id"].to_numpy() for t in (a, b)]

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quality_rules as quality
@@ -99,14 +100,15 @@ def test_a_mix_keeps_the_least_share_asked_for(spark):
     assert mixed.count() == pytest.approx(7000, rel=0.03)
 
 
-def test_vectors(spark):
+@pytest.mark.parametrize("block", [50, 5])
+def test_vectors(spark, block):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 8))
     rows = [(i, (centres[i % 12] + rng.normal(size=8) * rng.choice([0.05, 0.3, 1.0])).tolist()) for i in range(400)]
     rows += [(400 + i, rows[5][1]) for i in range(30)]
     odd = [None, [], [0.0] * 8, [float("nan")] * 8, [None] + [1.0] * 7, [1.0, 2.0]]
     frame = spark.createDataFrame(rows + list(enumerate(odd, 500)), "vec_id long, embedding array<double>")
-    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(frame, block=50).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(frame, block=block).collect()}
     unit = np.array([v for _, v in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
@@ -116,6 +118,20 @@ def test_vectors(spark):
     assert found == {i: (int(linked[i].sum()) - 1, int(label[i]), label[i] == i) for i in range(len(rows))} | {i: (0, i, True) for i in range(500, 506)}
 
 
+def test_vectors_are_not_copied_more_often_in_a_larger_table(spark, monkeypatch):
+    compared = []
+
+    def watch(self, *arguments):
+        compared.append(self._df.count())
+        return compare(self, *arguments)
+
+    compare = GroupedData.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", watch)
+    vectors = np.random.default_rng(5).normal(size=(3000, 8)).tolist()
+    near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), block=10)
+    assert compared[0] < 45 * 3000
+
+
 def test_personal_data_and_terms_that_reveal_it(spark):
     # Made up for the test: an address, a name that always stands beside it, and numbers.
     rng = random.Random(2)

@@ -31,10 +31,10 @@ URL_RULES = (
     Rule("org", "/fr/", "allow"),
 )
 
-#: Every language, source and topic has its measured share of words as target, at most a tenth up or down
-#: towards equal shares before they are made to sum to 1. Three fifths of the words stay in any case.
+#: Every language, source and topic has the square root of its measured share of words as target, before they
+#: are made to sum to 1. Three fifths of the words stay in any case, and rare cells worth a twentieth may fall short.
 MIX_TARGETS = {"lang": None, "source": None, "topic": None}
-MIX_SHIFT, MIX_LEAST_KEPT = 0.1, 0.6
+MIX_POWER, MIX_SHORT, MIX_LEAST_KEPT = 0.5, 0.05, 0.6
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,12 +70,12 @@ def mix_attributes() -> dict[str, Column]:
 
 
 def mix(documents: DataFrame) -> DataFrame:
-    """A sample of the documents whose words are spread a little more evenly over languages, sources and topics.
+    """A sample of the documents whose words are spread more evenly over languages, sources and topics.
 
     Tables are texts laid out with bars, notes have fewer than 100 words.
     """
     words = quality.word_count(F.col("text"))
-    return mix_to_targets(documents, words, MIX_TARGETS, ["doc_id"], mix_attributes(), shift=MIX_SHIFT, least_kept=MIX_LEAST_KEPT)
+    return mix_to_targets(documents, words, MIX_TARGETS, ["doc_id"], mix_attributes(), power=MIX_POWER, short=MIX_SHORT, least_kept=MIX_LEAST_KEPT)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

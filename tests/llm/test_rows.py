@@ -93,6 +93,13 @@ def test_most_documents_stay_where_targets_follow_the_corpus(spark):
     assert 0.1 < share < 0.14
 
 
+def test_a_mix_moves_common_and_rare_languages_together(spark):
+    rows = [(i, "de" if i % 5 == 0 else "en", "src", "word " * 120) for i in range(5000)]
+    mixed = mix(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).cache()
+    assert mixed.where("lang = 'de'").count() / mixed.count() == pytest.approx(1 / 3, abs=0.02)
+    assert mixed.where("lang = 'de'").count() == 1000
+
+
 def test_a_mix_keeps_the_least_share_asked_for(spark):
     rows = [(i, "rare" if i % 50 == 0 else "common") for i in range(10000)]
     frame = spark.createDataFrame(rows, "doc_id long, source string")

@@ -7,7 +7,8 @@ single aggregation pass with grouping sets.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, permutations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,26 +120,60 @@ _CUBE = {"year": "transaction_year", "month": "transaction_month", "category": C
          "city": "city", "payment_method": "payment_method"}
 
 
+def _cube_levels() -> list[tuple[str, ...]]:
+    """The columns that each level of the sales cube is split by, in the order of _CUBE."""
+    labels = ("category", "city", "payment_method")
+    return [(*period, *split) for period in ((), ("year",), ("year", "month"))
+            for n in range(len(labels) + 1) for split in combinations(labels, n)]
+
+
+def _first_sales(sales: DataFrame, levels: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Mark, for each level, one row of every customer in every group: columns _first0, _first1 and so on.
+
+    Sorted by some columns, a customer's rows of one group stand together for every level that is split
+    by the first few of these columns. So a few sort orders serve all levels, each within the customer's
+    own rows. Rows without a customer are spread out and never marked.
+    """
+    spread = F.when(F.col("customer_id").isNull(), F.hash(*_CUBE))
+    sales = sales.withColumn("_spread", spread)
+    orders = [o for o in permutations(_CUBE) if o.index("year") < o.index("month")]
+    open_levels = {frozenset(level): f"_first{i}" for i, level in enumerate(levels)}
+    while open_levels:
+        served = lambda order: [n for n in range(len(order) + 1) if frozenset(order[:n]) in open_levels]
+        order = max(orders, key=lambda o: len(served(o)))
+        customer = Window.partitionBy("customer_id", "_spread").orderBy(*order)
+        before = F.col("_before")
+        marks = {}
+        for n in served(order):
+            other = [~F.col(c).eqNullSafe(before[c]) for c in order[:n]]
+            marks[open_levels.pop(frozenset(order[:n]))] = F.col("customer_id").isNotNull() & reduce(Column.__or__, other, before.isNull())
+        sales = sales.withColumn("_before", F.lag(F.struct(*order)).over(customer)).withColumns(marks).drop("_before")
+    return sales.drop("_spread")
+
+
 def sales_cube(curated: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every combination of period (month, year or all), category, city and payment method.
 
     ``level`` names the columns a row is split by; the others are totals and null. A null value is
-    a group of its own. Sales are summed per customer and finest group first, so the 24 grouping
-    sets expand those sums instead of single sales.
+    a group of its own. Sales are summed per customer and finest group first. Each level then counts a
+    customer once per group, at one marked row, so that these counts add up like the sums do: only the
+    finest groups are expanded into the 24 grouping sets, never sales or customers.
     """
     money = [F.sum(F.col(m).cast(config.money_type)).alias(m) for m in ("revenue", "profit")]
-    finest = curated.groupBy(*(F.col(c).alias(name) for name, c in _CUBE.items()), "customer_id").agg(
+    per_customer = curated.groupBy(*(F.col(c).alias(name) for name, c in _CUBE.items()), "customer_id").agg(
         *money, F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("transactions"))
-    labels = ("category", "city", "payment_method")
-    sets = [[*period, *split] for period in ([], ["year"], ["year", "month"])
-            for n in range(len(labels) + 1) for split in combinations(labels, n)]
+    levels = _cube_levels()
+    firsts = [f"_first{i}" for i in range(len(levels))]
+    finest = _first_sales(per_customer, levels).groupBy(*_CUBE).agg(
+        *(F.sum(c).alias(c) for c in ("revenue", "profit", "quantity", "transactions")),
+        *(F.count_if(F.col(c)).alias(c) for c in firsts))
     level = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in _CUBE))
-    cube = finest.groupingSets(sets, *_CUBE).agg(
+    cube = finest.groupingSets([list(names) for names in levels], *_CUBE).agg(
         level.alias("level"), _msum("revenue", config).alias("revenue"), _msum("profit", config).alias("profit"),
-        _qty_sum().alias("quantity"), F.sum("transactions").alias("transactions"),
-        F.count_distinct("customer_id").alias("customers"))
+        _qty_sum().alias("quantity"), F.sum("transactions").alias("transactions"), *(F.sum(c).alias(c) for c in firsts))
+    customers = F.coalesce(*(F.when(F.col("level") == ",".join(names), F.col(c)) for names, c in zip(levels, firsts)))
     return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *_CUBE,
-                       "revenue", "profit", "quantity", "transactions", "customers")
+                       "revenue", "profit", "quantity", "transactions", customers.alias("customers"))
 
 
 # KPI name, grouping column, measure, rounding. Breakdowns keep every label.

@@ -52,3 +52,14 @@ def test_parallelism_guard_spreads_only_small_inputs(spark):
     assert spread.rdd.getNumPartitions() == 6 and spread.count() == 100
     many = spark.range(100).repartition(8)
     assert ensure_parallelism(many, 6) is many
+
+
+def test_masks_are_shuffled_as_bytes_and_come_back(spark):
+    from tallyspark.functions.hashing import NULL_MASK
+    from tallyspark.operators.cleaning import mask_pii, pack_masks, unpack_masks
+    people = spark.createDataFrame([("Made Up", None), (None, "made@up.example.com")], "customer_name string, email string")
+    masked = mask_pii(people, "salt", ["customer_name", "email"])
+    packed = pack_masks(masked)
+    assert {kind for _, kind in packed.dtypes} == {"binary"}
+    assert len(packed.first()["customer_name_masked"]) == 8
+    assert unpack_masks(packed).collect() == masked.collect() and masked.first()["email_masked"] == NULL_MASK

@@ -78,13 +78,13 @@ def run_sales_job(spark: SparkSession, input_dir: str, output_dir: str, salt: st
 
         kept = Observation("kept")
         # The observation counts the rows while the table is being written.
-        plan.curated.observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        plan.curated.observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(staged, compression="zstd")
         curated = spark.read.parquet(staged)
         kpis = kpi_summary(curated, config, unique_ids=True)
         for warning, value in run_warnings(curated, stats, plan.union.columns, config):
             log.warning("data quality warning %s: %s", warning, value)
 
-        curated.write.mode("overwrite").parquet(f"{out}/curated_sales")
+        curated.write.mode("overwrite").parquet(f"{out}/curated_sales", compression="zstd")
         write_csv(curated, f"{out}/retail_sales_cleaned")
         write_kpi_json(kpis, f"{out}/kpis_summary")
         rows_exported = kept.get["rows"]

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_CONFIG, SalesConfig
+from tallyspark.operators.cleaning import filter_positive
+
+
+def first_arrivals(union: DataFrame, arrived: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows of ``union`` that are their transaction's first valid one among the ``arrived`` rows of it.
+
+    The arrived rows are only asked for their places. The rows themselves are shuffled once, by transaction,
+    and stay so for the deduplication: their places are compared as ranges, which adds no key to the join.
+    """
+    key, places = config.id_column, config.order_columns
+    first = filter_positive(arrived).groupBy(F.col(key).alias("_id")).agg(F.min(F.struct(*places)).alias("_first"))
+    same = [F.col(c).between(F.col("_first")[c], F.col("_first")[c]) for c in places]
+    return union.join(first, reduce(Column.__and__, same, F.col(key) == F.col("_id"))).drop("_id", "_first")
 
 
 def changed_sales(old: DataFrame, new: DataFrame, config: SalesConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -9,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import blocks as b
-from tallyspark.operators.components import connected_components
+from tallyspark.operators.components import smallest_reachable
 from tallyspark.llm.words import column_words, sequence_hashes
 from tallyspark.session import shared_dir
 
@@ -17,6 +20,8 @@ from tallyspark.session import shared_dir
 _MOST_MATCHES, _COMPARISON_COST = 6, 20
 #: Texts with a common shingle beyond which they are compared in blocks, and the texts in a block.
 _CROWD, _CROWD_BLOCK = 40, 1024
+#: Share of the index that a pass with likely partners may leave for another one to be worth its shuffles.
+_WORTH_ANOTHER = 0.75
 _SCHEMA = "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>, places array<int>, shingles array<long>"
 
 
@@ -31,7 +36,8 @@ def near_duplicate_texts(
     only texts that share k entries are compared. Texts with fewer shared shingles than k are done.
 
     Equal sets are taken together. Before pairs are formed, texts are compared with one likely partner
-    in a few passes, and linked ones are treated as one component from then on. The last pass compares
+    each, as long as that shrinks the index, and linked ones are treated as one component from then on.
+    Later links join components, so each pass handles only what is new. The last pass compares
     all that is left between different components: pair by pair where few texts share a shingle, and in
     blocks of texts where many do, which only links leave. So no group is expanded into its pairs, and
     no link that joins components is lost.
@@ -49,9 +55,8 @@ def near_duplicate_texts(
     held = held.select("class_id", "n_shingles", "matches", "prefix", "places", "shingles").checkpoint()
 
     links = _links(held, percent)
-    component = connected_components(links)
-    known = classes.join(component, F.col("class_id") == F.col("node"), "left")
-    known = known.select("digest", F.coalesce("component_id", "class_id").alias("found"))
+    known = classes.join(smallest_reachable(links), F.col("class_id") == F.col("a"), "left")
+    known = known.select("digest", F.coalesce("b", "class_id").alias("found"))
     joined = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(known, "digest", "left")
     direct = joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id"))
     return direct
@@ -124,38 +129,43 @@ def _prefix(shingles: np.ndarray, common: np.ndarray, here: np.ndarray, percent:
 
 
 def _similar(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are similar."""
-    left = held.select(F.col("class_id").alias("a"), F.col("shingles").alias("left"))
-    right = held.select(F.col("class_id").alias("b"), F.col("shingles").alias("right"))
+    """Links a, b between the components of those pairs (one, other) that are similar."""
+    left = held.select(F.col("class_id").alias("one"), F.col("shingles").alias("left"))
+    right = held.select(F.col("class_id").alias("other"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * either).select("a", "b")
+    return pairs.join(left, "one").join(right, "other").where(100 * both >= percent * either).select("a", "b")
 
 
 def _links(held: DataFrame, percent: int) -> DataFrame:
     """Links that join the classes into the same components as all links do."""
     entries = held.select("class_id", "n_shingles", "matches", F.explode(F.arrays_zip("prefix", "places")).alias("entry"))
     entries = entries.select("class_id", "n_shingles", "matches", F.col("entry.prefix").alias("shingle"), F.col("entry.places").alias("place"))
-    links = held.sparkSession.createDataFrame([], "a long, b long")
-    for turn in range(3):
-        left = _between_components(entries, links, percent).checkpoint()
-        found = _similar(_likely_partners(left, percent, turn), held, percent).checkpoint()
-        links = links.union(found)
-    left = _between_components(entries, links, percent)
+    left = _between_components(entries.withColumn("component_id", F.col("class_id")), percent).checkpoint()
+    links, before, size = [], math.inf, left.count()
+    while size < _WORTH_ANOTHER * before:
+        joined = smallest_reachable(_similar(_likely_partners(left, percent, len(links)), held, percent))
+        links.append(joined)
+        left = _between_components(_relabelled(left, joined), percent).checkpoint()
+        before, size = size, left.count()
     left = left.join(left.groupBy("shingle").agg(F.count("*").alias("n_texts")), "shingle").checkpoint()
     crowded = left.where(F.col("n_texts") > _CROWD)
     per_text = crowded.groupBy("class_id").agg(F.count("*").alias("n_crowded"))
     others = left.where(F.col("n_texts") <= _CROWD).drop("n_texts").join(per_text, "class_id", "left").fillna(0, ["n_crowded"])
     pairs = _all_partners(others, percent)
     crowds = _linked_in_crowds(crowded, held, percent)
-    return links.union(_similar(pairs, held, percent)).union(crowds).checkpoint()
+    return reduce(DataFrame.union, [*links, _similar(pairs, held, percent), crowds])
+
+
+def _relabelled(entries: DataFrame, joined: DataFrame) -> DataFrame:
+    """Index entries with the components that theirs have become part of."""
+    moved = joined.select(F.col("a").alias("component_id"), F.col("b").alias("joined_id"))
+    known = entries.drop("largest").join(moved, "component_id", "left")
+    return known.withColumn("component_id", F.coalesce("joined_id", "component_id")).drop("joined_id")
 
 
-def _between_components(entries: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Index entries that can still lead to a link between two components, with the component."""
-    component = connected_components(links)
-    labelled = entries.join(component, F.col("class_id") == F.col("node"), "left").drop("node")
-    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "class_id"))
+def _between_components(labelled: DataFrame, percent: int) -> DataFrame:
+    """Index entries that can still lead to a link between two components, with the largest one of their shingle."""
     smallest = labelled.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
     useful = _early(F.col("n_shingles"), F.col("smallest"), F.col("place"), F.col("matches"), percent)
     labelled = labelled.join(smallest, "shingle").where(useful).drop("smallest")
@@ -187,9 +197,10 @@ def _likely_partners(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     lead = F.struct(F.xxhash64(F.lit(turn), "class_id").alias("rank"), "class_id", "n_shingles", "matches", "place")
     leaders = entries.where("component_id = largest").groupBy("shingle").agg(F.min(lead).alias("lead"))
     pairs = entries.where("component_id <> largest").join(leaders, "shingle").where(_can_link("", "lead.", percent))
-    counts = pairs.groupBy("class_id", F.col("lead.class_id").alias("other")).count()
-    best = counts.groupBy("class_id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
-    return best.select(F.col("class_id").alias("a"), F.col("other").alias("b"))
+    ends = F.min("component_id").alias("a"), F.min("largest").alias("b")
+    counts = pairs.groupBy(F.col("class_id").alias("one"), F.col("lead.class_id").alias("other")).agg(F.count("*").alias("n"), *ends)
+    best = counts.groupBy("one").agg(F.max(F.struct("n", "other", "a", "b")).alias("best"))
+    return best.select("one", "best.other", "best.a", "best.b")
 
 
 def _all_partners(entries: DataFrame, percent: int) -> DataFrame:
@@ -202,9 +213,11 @@ def _all_partners(entries: DataFrame, percent: int) -> DataFrame:
     one = one.select("shingle", *(F.col(c).alias(f"_{c}") for c in one.columns if c != "shingle"))
     once = (F.col("component_id") == F.col("largest")) | (F.col("_class_id") < F.col("class_id"))
     pairs = one.join(entries, "shingle").where((F.col("_component_id") != F.col("component_id")) & once & _can_link("_", "", percent))
-    ends = F.least("_class_id", "class_id").alias("a"), F.greatest("_class_id", "class_id").alias("b")
+    texts = F.least("_class_id", "class_id").alias("one"), F.greatest("_class_id", "class_id").alias("other")
+    ends = F.min(F.least("_component_id", "component_id")).alias("a"), F.min(F.greatest("_component_id", "component_id")).alias("b")
     shared = F.count("*") + F.min(F.least("_n_crowded", "n_crowded"))
-    return pairs.groupBy(*ends).agg(shared.alias("n"), F.min(F.least("_matches", "matches")).alias("asked")).where("n >= asked").select("a", "b")
+    found = pairs.groupBy(*texts).agg(shared.alias("n"), F.min(F.least("_matches", "matches")).alias("asked"), *ends)
+    return found.where("n >= asked").select("one", "other", "a", "b")
 
 
 def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> DataFrame:
@@ -227,21 +240,20 @@ def _linked_in_crowds(entries: DataFrame, held: DataFrame, percent: int) -> Data
 
     def compare(rows: pa.Table) -> pa.Table:
         own, low, high = (rows[c].to_numpy() for c in ("own", "low", "high"))
-        ids, components = rows["class_id"].to_numpy(), rows["component_id"].to_numpy()
+        components = rows["component_id"].to_numpy()
         sets = rows["shingles"].combine_chunks()
         sizes = np.diff(sets.offsets.to_numpy())
         _, place = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         ends = np.append(0, np.cumsum(sizes))
         present = np.zeros(int(place.max()) + 1, np.int32)
-        found = []
+        found = set()
         for i in np.flatnonzero(own == low).tolist():
             mine = place[ends[i] : ends[i + 1]]
             present[mine] = 1
             both = np.add.reduceat(present[place], ends[:-1])
             present[mine] = 0
             linked = (100 * both >= percent * (sizes + sizes[i] - both)) & (components != components[i]) & (own == high)
-            _, one_each = np.unique(components[linked], return_index=True)
-            found += [(ids[i], j) for j in ids[linked][one_each].tolist()]
+            found.update((int(components[i]), j) for j in np.unique(components[linked]).tolist())
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     together = dealt.join(held.select("class_id", "shingles"), "class_id")

@@ -12,9 +12,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each linked node can reach.
 
     links: columns a and b (long), in any order and repeated at will. Returns node and component_id for
-    every node that has a link to another one. Each pass hangs nodes onto the smallest neighbour of
-    their neighbourhood, first from above and then from below, so long chains shrink quickly and no
-    node's neighbours are gathered in one place. A pass is checkpointed in the session's shared folder.
+    every node that has a link to another one.
+    """
+    stars = smallest_reachable(links)
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(stars.select("b", "b").distinct())
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each linked node a, but for the smallest of its component, with that smallest one, b.
+
+    The result links the same nodes as links does, so it can stand for them among further links. Each
+    pass hangs nodes onto the smallest neighbour of their neighbourhood, first from above and then from
+    below, so long chains shrink quickly and no node's neighbours are gathered in one place. A pass is
+    checkpointed in the session's shared folder.
     """
     shared_dir(links.sparkSession)
     edges = _tidy(links).checkpoint()
@@ -22,9 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         found = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if found == before or not found[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
-                edges.select("b", "b").distinct()
-            )
+            return edges
         before = found
         edges = _from_below(_from_above(edges)).checkpoint()
 
@@ -36,10 +44,9 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 
 def _from_above(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to the smallest node beside it."""
-    both = edges.union(edges.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return _tidy(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+    """Link the larger neighbours of each node to the smallest node beside it. Links may repeat."""
+    lowest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low"))
+    return edges.join(lowest, "b", "left").select("a", F.coalesce("low", "b").alias("b"))
 
 
 def _from_below(edges: DataFrame) -> DataFrame:

@@ -126,6 +126,26 @@ def test_texts_of_one_template_meet_in_few_crowds(spark):
     assert len({(crowds[s], i) for i, s in entries}) < 2 * 400
 
 
+def test_groups_of_near_copies_are_linked_in_few_shuffles(spark):
+    """Every stage leaves files for each of its tasks, so many small ones fill the disk of a widely dealt table."""
+    rows = []
+    for i in range(120):
+        words = [f"g{i % 6}x{k}" for k in range(100)]
+        words[i // 6 * 5] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "near copies")
+    try:
+        found = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(120)}
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("near copies") for s in tracker.getJobInfo(j).stageIds}
+    ran = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    assert 0 < len(ran) < 100
+
+
 def test_an_equal_text_without_an_id_hides_no_near_copies(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(None, " ".join(words)), (5, " ".join(words)), (6, " ".join([*words, "more"]))]

@@ -129,20 +129,21 @@ def shared_elsewhere(asked: pa.Table) -> pa.Table:
     followed by a bit per value that is set where an earlier block has it. Blocks without ids are equally late."""
     order = np.argsort(asked["block"].to_numpy(), kind="stable")
     blocks = asked["block"].to_numpy()[order]
-    payloads = asked["payload"].to_pylist()
-    lists = [unpack(payloads[i]) for i in order]
+    lists = [unpack(asked["payload"][i].as_py()) for i in order.tolist()]
+    sizes = [len(x) for x in lists]
     values = np.concatenate(lists)
+    del lists  # a part has millions of values, so nothing is kept longer than needed
     by_value = np.argsort(values, kind="stable")  # equal values keep the order of their blocks
-    ranked = values[by_value]
-    same = np.append(ranked[1:] == ranked[:-1], False)
-    later = np.insert(same[:-1], 0, False)
-    both = np.zeros((2, len(values)), dtype=bool)
-    both[0, by_value] = same | later
-    rank = np.minimum(np.repeat(blocks, [len(x) for x in lists]), _WITHOUT_ID)[by_value]
-    first = np.maximum.accumulate(np.where(later, 0, np.arange(len(values))))
-    both[1, by_value] = rank > rank[first]
-    ends = np.cumsum([len(x) for x in lists])
-    replies = [np.packbits(both[:, e - len(x) : e]).tobytes() for x, e in zip(lists, ends, strict=True)]
+    values = values[by_value]
+    later = np.append(False, values[1:] == values[:-1])
+    del values
+    both = np.zeros((2, len(later)), dtype=bool)
+    both[0, by_value] = later | np.append(later[1:], False)
+    rank = np.repeat(np.minimum(blocks, _WITHOUT_ID), sizes)[by_value]
+    first = np.flatnonzero(~later)
+    both[1, by_value] = rank > np.repeat(rank[first], np.diff(first, append=len(later)))
+    ends = np.cumsum(sizes)
+    replies = [np.packbits(both[:, e - n : e]).tobytes() for n, e in zip(sizes, ends, strict=True)]
     return messages(asked["part"].to_numpy()[order], blocks, asked["topic"][0].as_py(), replies)
 
 

@@ -65,7 +65,7 @@ def remove_repeated_passages(
     def cut(table: pa.Table, heard: pa.Table) -> pa.Table:
         rows = extended(table, heard) if table.num_rows else []
         values = w.distinct([ids for *_, ids in rows])
-        repeated = np.union1d(values[b.bits_for(heard, _WINDOWS, values, parts)[0]], w.repeated([ids for *_, ids in rows]))
+        repeated = w.distinct([values[b.bits_for(heard, _WINDOWS, values, parts)[0]], w.repeated([ids for *_, ids in rows])])
         ids, out = table["doc_id"].to_pylist(), []
         for first, chunk, words, starts, identifiers in rows:
             gone = w.covered(starts[w.contained(identifiers, repeated)], length, len(words.hashes))

@@ -14,8 +14,8 @@ from tallyspark.llm.words import column_bytes, mix, multipliers, part_of
 _GRAMS, _STRINGS, _TEXTS = 1, 2, 3
 _SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
 _NO_ID = np.iinfo(np.int64).max
-#: Texts searched at once; each byte takes about a hundred while its strings are sorted out.
-_CHUNK_BYTES = 3 << 18
+#: Texts searched at once. Each byte takes about a hundred while its strings are sorted out; these fit a processor's cache.
+_CHUNK_BYTES = 1 << 16
 
 
 def remove_repeated_strings(
@@ -81,7 +81,7 @@ def remove_repeated_strings(
             del x  # before the next chunk needs as much
         grams = [row[3] for row in seen]
         all_grams = w.distinct(grams)
-        shared = np.union1d(all_grams[b.bits_for(heard, _GRAMS, all_grams, parts)[0]], w.repeated(grams))
+        shared = w.distinct([all_grams[b.bits_for(heard, _GRAMS, all_grams, parts)[0]], w.repeated(grams)])
         out = []
         for first, chunk, offsets, anchors, starts, sizes in seen:
             text = part_of(starts, offsets)
@@ -93,7 +93,8 @@ def remove_repeated_strings(
             used, which = np.unique(text[chosen], return_inverse=True)
             content = column_bytes(chunk.take(pa.array(used)))
             strings = w.Runs(letters[content.data]).of(length)
-            out.append((np.repeat(first + text[chosen], sizes), place, mix(strings[np.repeat(content.offsets[which], sizes) + place])))
+            found = mix(strings[np.repeat(content.offsets[which], sizes) + place])
+            out.append((np.repeat((first + text[chosen]).astype(np.int32), sizes), place.astype(np.int32), found))
         return out
 
     def send_strings(table: pa.Table, heard: pa.Table) -> pa.Table:
@@ -107,11 +108,13 @@ def remove_repeated_strings(
         ids, texts = texts_of(table)
         known = copies(ids, texts, heard) if len(ids) else np.zeros(0, bool)
         found = refined(texts, known, heard)
-        text, place, string = (np.concatenate([x[k] for x in found]) if found else np.zeros(0, np.int64) for k in range(3))
-        values, first, bucket = np.unique(string.astype(np.uint64), return_index=True, return_inverse=True)
+        kinds = (np.int32, np.int32, np.uint64)
+        text, place, string = (np.concatenate([np.zeros(0, kind), *(x[k] for x in found)]) for k, kind in enumerate(kinds))
+        del found  # a block may have millions of strings
+        values, first, bucket = np.unique(string, return_index=True, return_inverse=True)
         earlier = b.bits_for(heard, _STRINGS, values, parts)[1][bucket] | (ids[text] > ids[text[first]][bucket])
         text, place = text[earlier], place[earlier]
-        bounds = np.searchsorted(text, np.arange(len(ids) + 1))
+        bounds = np.searchsorted(text, np.arange(len(ids) + 1, dtype=np.int32))
         content = column_bytes(texts)
         kept, removed = [], []
         for i, whole in enumerate(known.tolist()):

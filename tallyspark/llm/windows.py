@@ -69,8 +69,11 @@ def windows_of(items: np.ndarray, offsets: np.ndarray, width: int, q: int) -> Wi
         return Windows(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), runs, width)
     if len(items) > int(_PLACE):
         raise ValueError(f"a text has more than {int(_PLACE)} items")
-    grams = mix(runs.of(q))
-    ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+    grams = runs.of(q)
+    # Ranked by another hash than the identifier: the smallest identifiers would crowd at one end of their range.
+    ranked = mix(grams)
+    ranked &= ~_PLACE
+    ranked |= np.arange(len(grams), dtype=np.uint64)
     span, reach = width - q + 1, 1
     while 2 * reach <= span:
         ranked = np.minimum(ranked[:-reach], ranked[reach:])
@@ -89,13 +92,22 @@ def windows_of(items: np.ndarray, offsets: np.ndarray, width: int, q: int) -> Wi
 
 def distinct(parts: list[np.ndarray]) -> np.ndarray:
     """Sorted distinct values of several arrays."""
-    return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+    if not parts:
+        return np.zeros(0, np.uint64)
+    values = np.concatenate(parts)
+    values.sort()  # several times faster than the hash table of np.unique, and in place
+    return _once(values)
 
 
 def repeated(parts: list[np.ndarray]) -> np.ndarray:
     """Sorted values that occur twice or more in several arrays."""
     values = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-    return np.unique(values[1:][values[1:] == values[:-1]])
+    return _once(values[1:][values[1:] == values[:-1]])
+
+
+def _once(ordered: np.ndarray) -> np.ndarray:
+    """Each value of a sorted array once."""
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
 def contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tallyspark.llm.blocks import in_blocks
+from tallyspark.llm.blocks import bits_for, in_blocks, part_bounds, questions, shared_elsewhere
 from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.passage_dedup import remove_repeated_passages
 from tallyspark.llm.substring_dedup import remove_repeated_strings
 from tallyspark.llm.text_near_dedup import _crowds, near_duplicate_texts
+from tallyspark.llm.windows import distinct, windows_of
+from tallyspark.llm.words import multipliers
 
 SCHEMA = "doc_id long, text string, block int, kept string, component_id string"
 
@@ -83,6 +89,32 @@ def test_strings(documents, texts):
     assert Counter((last if r.doc_id is None else r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == expected
 
 
+def test_anchors_are_dealt_evenly_and_answered_in_little_memory():
+    """Every part of the hash range gets its share of the anchors of random bytes, and answers like a plain search."""
+    rng = np.random.default_rng(7)
+    items, parts = multipliers(256, 3)[rng.integers(0, 256, 400_000)], 16
+    found = windows_of(items, np.array([0, len(items)]), 50, 26)
+    anchors = distinct([found.seeds()])
+    assert np.diff(part_bounds(anchors, parts)).max() < 1.5 * len(anchors) / parts
+
+    late = 1 << 30  # blocks from here on hold rows without an id
+    sent = {b: np.unique(rng.choice(anchors, 20_000)) for b in (5, late + 1, 2, late, 9)}
+    asked = pa.concat_tables([questions(b, 1, values, 1) for b, values in sent.items()])
+    tracemalloc.start()
+    try:
+        answers = shared_elsewhere(asked)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * sum(map(len, sent.values()))
+    for b, values in sent.items():
+        elsewhere = [np.isin(values, other) for c, other in sent.items() if c != b]
+        earlier = [np.isin(values, other) for c, other in sent.items() if min(c, late) < min(b, late)]
+        bits = bits_for(answers.filter(pc.equal(answers["block"], b)), 1, values, 1)
+        assert (bits[0] == np.any(elsewhere, axis=0)).all()
+        assert (bits[1] == (np.any(earlier, axis=0) if earlier else False)).all()
+
+
 @pytest.mark.parametrize("crowd", [2, 40])
 def test_near_copies(documents, texts, monkeypatch, crowd):
     monkeypatch.setattr("tallyspark.llm.text_near_dedup._CROWD", crowd)
